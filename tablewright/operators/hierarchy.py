@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.sources.store import work_root
+
 
 class CycleError(ValueError):
     """The hierarchy contains a cycle, so reachability has no finite depth."""
@@ -20,6 +22,7 @@ def reachable_pairs(edges: DataFrame, child: str, parent: str) -> DataFrame:
     parent. A pair whose ancestor equals its descendant proves a cycle and
     raises :class:`CycleError` instead of looping forever.
     """
+    work_root(edges.sparkSession)  # make sure checkpoints have a folder
     links = edges.where(F.col(parent).isNotNull()).select(
         F.col(child).alias("_child"), F.col(parent).alias("_parent")
     )

@@ -96,7 +96,7 @@ def atm_transaction_durations(spark: SparkSession, base_dir: str) -> DataFrame:
     return TableStore(spark).replace("atm_transactions_timed", timed)
 
 
-_PARSED_SQL = f"""
+CHECKED_TRANSACTIONS_CTE = f"""
 WITH tx AS ({CONSOLIDATED_SQL}),
 parsed AS (
     SELECT *,
@@ -126,7 +126,7 @@ valid AS (
     SELECT *, CAST(amount AS BIGINT) AS amount_value FROM checked WHERE problem IS NULL
 )"""
 
-DURATIONS_SQL = f"""{_PARSED_SQL}
+DURATIONS_SQL = f"""{CHECKED_TRANSACTIONS_CTE}
 SELECT transaction_id, start_time, end_time, cardholder_id, location_id, type_id, amount, atm_id,
        duration_minutes, round(duration_minutes / 60.0, 2) AS duration_hours, start_hour
 FROM timed
@@ -187,14 +187,14 @@ def atm_feed_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     ``atm_transactions_quarantine`` - so the consolidation runs only once.
     Returns every checked row with its problem, read back from the two tables.
     """
+    store = TableStore(spark)  # also makes sure checkpoints have a folder
     checked = validate_transactions(consolidate_feeds(read_feed(spark, base_dir))).checkpoint()
-    store = TableStore(spark)
     valid = store.replace("atm_transactions_valid", checked.where(F.col("problem").isNull()).drop("problem"))
     quarantine = store.replace("atm_transactions_quarantine", checked.where(F.col("problem").isNotNull()))
     return valid.withColumn("problem", F.lit(None).cast("string")).unionByName(quarantine)
 
 
-VALIDATION_SQL = f"""{_PARSED_SQL}
+VALIDATION_SQL = f"""{CHECKED_TRANSACTIONS_CTE}
 SELECT transaction_id, start_time, end_time, cardholder_id, location_id, type_id, amount, atm_id, problem
 FROM checked
 """
@@ -332,7 +332,7 @@ def atm_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_activity(load_valid_transactions(spark, base_dir), calendar_dimension(spark))
 
 
-DAILY_ACTIVITY_SQL = f"""{_PARSED_SQL},
+DAILY_ACTIVITY_SQL = f"""{CHECKED_TRANSACTIONS_CTE},
 cal AS ({CALENDAR_SQL}),
 per_day AS (
     SELECT CAST(s_ts AS DATE) AS date, count(*) AS transactions, CAST(sum(amount_value) AS BIGINT) AS total_amount,
@@ -363,7 +363,7 @@ def atm_weekly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return weekly_activity(load_valid_transactions(spark, base_dir), calendar_dimension(spark))
 
 
-WEEKLY_ACTIVITY_SQL = f"""{_PARSED_SQL},
+WEEKLY_ACTIVITY_SQL = f"""{CHECKED_TRANSACTIONS_CTE},
 cal AS ({CALENDAR_SQL}),
 per_day AS (
     SELECT CAST(s_ts AS DATE) AS date, count(*) AS transactions, sum(amount_value) AS total_amount
@@ -387,7 +387,7 @@ def atm_hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_profile(load_valid_transactions(spark, base_dir))
 
 
-HOURLY_PROFILE_SQL = f"""{_PARSED_SQL}
+HOURLY_PROFILE_SQL = f"""{CHECKED_TRANSACTIONS_CTE}
 SELECT start_hour, type_id, count(*) AS transactions, CAST(sum(amount_value) AS BIGINT) AS total_amount,
        sum(amount_value) / count(*) AS mean_amount
 FROM valid GROUP BY start_hour, type_id
@@ -422,7 +422,7 @@ def atm_machine_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-MACHINE_USAGE_SQL = f"""{_PARSED_SQL},
+MACHINE_USAGE_SQL = f"""{CHECKED_TRANSACTIONS_CTE},
 usage AS (
     SELECT atm_id, count(*) AS transactions, CAST(sum(amount_value) AS BIGINT) AS total_amount,
            count(DISTINCT cardholder_id) AS cardholders
@@ -454,7 +454,7 @@ def atm_cardholder_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return cardholder_activity(load_valid_transactions(spark, base_dir))
 
 
-CARDHOLDER_ACTIVITY_SQL = f"""{_PARSED_SQL}
+CARDHOLDER_ACTIVITY_SQL = f"""{CHECKED_TRANSACTIONS_CTE}
 SELECT cardholder_id, count(*) AS transactions,
        CAST(coalesce(sum(amount_value) FILTER (WHERE type_id = '1'), 0) AS BIGINT) AS withdrawn,
        min(s_ts) AS first_start, max(s_ts) AS last_start
@@ -477,7 +477,7 @@ def atm_location_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return location_type_mix(load_valid_transactions(spark, base_dir))
 
 
-LOCATION_TYPE_MIX_SQL = f"""{_PARSED_SQL}
+LOCATION_TYPE_MIX_SQL = f"""{CHECKED_TRANSACTIONS_CTE}
 SELECT location_id, type_id, count(*) AS transactions,
        count(*) / sum(count(*)) OVER (PARTITION BY location_id) AS share
 FROM valid GROUP BY location_id, type_id
@@ -521,9 +521,9 @@ def atm_amount_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 # Exact counterparts of the two approximate reports, for checking their error bounds.
-EXACT_CARDHOLDERS_SQL = f"""{_PARSED_SQL}
+EXACT_CARDHOLDERS_SQL = f"""{CHECKED_TRANSACTIONS_CTE}
 SELECT atm_id, count(DISTINCT cardholder_id) AS cardholders, count(*) AS transactions FROM valid GROUP BY atm_id
 """
-VALID_AMOUNTS_SQL = f"""{_PARSED_SQL}
+VALID_AMOUNTS_SQL = f"""{CHECKED_TRANSACTIONS_CTE}
 SELECT type_id, amount_value FROM valid
 """

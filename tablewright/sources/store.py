@@ -13,6 +13,7 @@ where published tables live.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -20,13 +21,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """Shared folder for published tables, stream state and checkpoints.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set and Spark runs in local mode, a fresh folder on this
+    machine is created and registered as the checkpoint folder; on a cluster an
+    unset folder is an error, because a machine-local folder is not shared.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    sc = None
+    try:
+        sc = spark.sparkContext
+        root = root or sc.getCheckpointDir()
+    except Exception:
+        sc = None
+    if not root and sc is not None and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir to a location all "
