@@ -23,8 +23,11 @@ def reachable_pairs(edges: DataFrame, child: str, parent: str) -> DataFrame:
     raises :class:`CycleError` instead of looping forever.
     """
     work_root(edges.sparkSession)  # make sure checkpoints have a folder
-    links = edges.where(F.col(parent).isNotNull()).select(
-        F.col(child).alias("_child"), F.col(parent).alias("_parent")
+    nodes = edges.select(F.col(child).alias("_known")).where(F.col("_known").isNotNull())
+    links = (
+        edges.where(F.col(parent).isNotNull())
+        .select(F.col(child).alias("_child"), F.col(parent).alias("_parent"))
+        .join(nodes, F.col("_parent") == F.col("_known"), "left_semi")  # drop unknown parents
     )
     level = links.select(
         F.col("_parent").alias("ancestor_id"),
