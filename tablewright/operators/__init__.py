@@ -5,7 +5,7 @@ from tablewright.operators.relational import (
     distinct_rows,
     join_prefixed,
     latest_by_key,
-    one_per_key,
+    copies_once,
     top_k,
 )
 from tablewright.operators.aggregates import frequency_ranks, running_total
@@ -23,7 +23,7 @@ __all__ = [
     "distinct_rows",
     "join_prefixed",
     "latest_by_key",
-    "one_per_key",
+    "copies_once",
     "top_k",
     "frequency_ranks",
     "running_total",

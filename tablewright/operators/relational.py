@@ -25,9 +25,18 @@ def distinct_rows(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, aligned).distinct()
 
 
-def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one row per key, for tables whose rows of one key are identical copies."""
-    return df.dropDuplicates(keys)
+def copies_once(df: DataFrame, key: list[str], columns: list[str] | None = None) -> DataFrame:
+    """One row per ``key`` for tables whose rows of one key are identical copies.
+
+    Only ``key`` and ``columns`` are kept (all columns by default), so the scan
+    reads nothing else. Planned as a hash aggregate with every kept column as
+    a grouping key: partial de-duplication per task, then one shuffle. (A
+    ``dropDuplicates`` on the key would carry the other columns through
+    ``first()`` buffers, which for text columns falls back to a sort-based
+    aggregate.)
+    """
+    keep = list(dict.fromkeys(key + (columns if columns is not None else df.columns)))
+    return df.select(*keep).distinct()
 
 
 def latest_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.relational import dimension, latest_by_key, one_per_key
+from tablewright.operators.relational import copies_once, dimension, latest_by_key
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import read_table
 
@@ -45,9 +45,12 @@ def current_orders(headers: DataFrame) -> DataFrame:
     return latest_by_key(headers, ["sales_order_id"], ["revision_number"])
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One order line per ``sales_order_detail_id`` (repeats are identical copies)."""
-    return one_per_key(lines, ["sales_order_detail_id"])
+def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One order line per ``sales_order_detail_id`` (repeats are identical copies).
+
+    ``columns`` limits the line columns kept (all by default).
+    """
+    return copies_once(lines, ["sales_order_detail_id"], columns)
 
 
 # ------------------------------------------------------------------ order fulfilment
@@ -136,7 +139,8 @@ def line_details(lines: DataFrame, products: DataFrame) -> DataFrame:
             "product_id", F.col("name").alias("product_name"), "category", "subcategory"
         )
     )
-    return distinct_lines(lines).join(prod, "product_id").select(
+    kept = ["sales_order_id", "product_id", "order_qty", "unit_price", "unit_price_discount", "line_total"]
+    return distinct_lines(lines, kept).join(prod, "product_id").select(
         "sales_order_id",
         "sales_order_detail_id",
         "product_id",
@@ -221,7 +225,7 @@ def monthly_territory_revenue(lines: DataFrame, headers: DataFrame, territories:
     per order instead of one per line; both sides then arrive partitioned by
     ``sales_order_id`` and the join needs no further exchange.
     """
-    per_order = distinct_lines(lines).groupBy("sales_order_id").agg(
+    per_order = distinct_lines(lines, ["sales_order_id", "order_qty", "line_total"]).groupBy("sales_order_id").agg(
         F.sum("order_qty").alias("quantity"), F.sum("line_total").alias("revenue")
     )
     orders = current_orders(headers).select("sales_order_id", "order_date", "territory_id")
@@ -370,7 +374,7 @@ def referential_audit(
 
     known_orders = headers.select(F.col("sales_order_id").alias("_oid")).distinct().withColumn("_o_ok", F.lit(True))
     prod = dimension(products.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_p_ok")))
-    dl = distinct_lines(lines).select("sales_order_detail_id", "sales_order_id", "product_id")
+    dl = distinct_lines(lines, ["sales_order_id", "product_id"])
     line_checked = dl.join(known_orders, dl["sales_order_id"] == known_orders["_oid"], "left").join(
         prod, dl["product_id"] == prod["_pid"], "left"
     )
