@@ -527,3 +527,19 @@ SELECT atm_id, count(DISTINCT cardholder_id) AS cardholders, count(*) AS transac
 VALID_AMOUNTS_SQL = f"""{CHECKED_TRANSACTIONS_CTE}
 SELECT type_id, amount_value FROM valid
 """
+
+
+def problem_summary(checked: DataFrame) -> DataFrame:
+    """Quarantined rows per (machine, problem), to see which machines deliver broken records."""
+    return checked.where(F.col("problem").isNotNull()).groupBy("atm_id", "problem").agg(
+        F.count("*").alias("rows")
+    )
+
+
+def atm_problem_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return problem_summary(validate_transactions(consolidate_feeds(read_feed(spark, base_dir))))
+
+
+PROBLEM_SUMMARY_SQL = f"""{CHECKED_TRANSACTIONS_CTE}
+SELECT atm_id, problem, count(*) AS rows FROM checked WHERE problem IS NOT NULL GROUP BY atm_id, problem
+"""

@@ -12,9 +12,11 @@ zero divisor instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.dates import sunday_week_of_year
+
 from tablewright.functions.numeric import percent, ratio, truncating_div
 from tablewright.functions.text import SIGNED_INTEGER_PATTERN, digits_text, integer_text
 from tablewright.operators.aggregates import running_total
@@ -494,3 +496,49 @@ UNION ALL SELECT location, date, 'bad_deaths_text', count(*) FROM flagged WHERE
 UNION ALL SELECT location, date, 'negative_new_cases', count(*) FROM flagged WHERE neg GROUP BY 1, 2
 UNION ALL SELECT location, date, 'missing_population', count(*) FROM flagged WHERE nopop GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- weekly totals
+
+
+def weekly_country_totals(cases: DataFrame) -> DataFrame:
+    """Per country and Sunday-start week: new cases and deaths, and the change from the previous week.
+
+    Weeks are (year, week_of_year) of the report date, with 1 January always
+    in week 1. The change compares with the country's previous reported week
+    (NULL for its first week). Rows are summed per week first, so the window
+    sorts at most one row per week of a country.
+    """
+    day = F.col("date").cast("date")
+    weekly = countries(cases).groupBy(
+        "location",
+        F.year(day).cast("smallint").alias("year"),
+        sunday_week_of_year(day).cast("smallint").alias("week_of_year"),
+    ).agg(F.sum("new_cases").alias("cases"), F.sum(deaths("new_deaths")).alias("deaths"))
+    previous = Window.partitionBy("location").orderBy("year", "week_of_year")
+    return weekly.select(
+        "location",
+        "year",
+        "week_of_year",
+        "cases",
+        "deaths",
+        (F.col("cases") - F.lag("cases").over(previous)).alias("cases_change"),
+        (F.col("deaths") - F.lag("deaths").over(previous)).alias("deaths_change"),
+    )
+
+
+def epi_weekly_country_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weekly_country_totals(_cases(spark, base_dir))
+
+
+WEEKLY_COUNTRY_TOTALS_SQL = f"""
+WITH weekly AS (
+    SELECT location, CAST(year(date) AS SMALLINT) AS year,
+           CAST((dayofyear(date) + dayofweek(date_trunc('year', date)) - 1) // 7 + 1 AS SMALLINT) AS week_of_year,
+           sum(new_cases) AS cases, CAST(sum({_DEATHS.format(c='new_deaths')}) AS BIGINT) AS deaths
+    FROM epi_cases WHERE continent IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT location, year, week_of_year, cases, deaths,
+       cases - lag(cases) OVER w AS cases_change, deaths - lag(deaths) OVER w AS deaths_change
+FROM weekly WINDOW w AS (PARTITION BY location ORDER BY year, week_of_year)
+"""
