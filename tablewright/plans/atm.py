@@ -162,10 +162,17 @@ def valid_transactions(tx: DataFrame) -> DataFrame:
     Adds start_ts and end_ts (timestamps), amount_value (bigint),
     duration_minutes and start_hour.
     """
-    checked = validate_transactions(tx).where(F.col("problem").isNull()).drop("problem")
     start = parse_timestamp_text("start_time")
     end = parse_timestamp_text("end_time")
-    return checked.select(
+    # The same rows as problem IS NULL: ``end >= start`` is NULL, so false, when
+    # either time is unreadable, which covers bad_start, bad_end and
+    # negative_duration in one comparison.
+    passes = (
+        (end >= start)
+        & F.col("amount").rlike(DIGITS_PATTERN)
+        & F.col("type_id").isin(*TRANSACTION_TYPES)
+    )
+    return tx.where(passes).select(
         *FEED_COLUMNS,
         start.alias("start_ts"),
         end.alias("end_ts"),
