@@ -1,10 +1,11 @@
 """Replacing a sentinel text value with a fill computed from the rest of its column.
 
 Each fill is an aggregate expression; :func:`fill_sentinel` evaluates all of
-them in one pass over the input (one aggregate, partial per task), then joins
-the single result row back to every input row with a broadcast. The input is
-therefore scanned twice in total whatever the number of columns, and the fills
-depend only on the uncleaned input.
+them in one pass over the input (one aggregate, partial per task) packed into
+a single struct-valued scalar subquery, which Spark computes once and reuses
+for every column that refers to it. The input is therefore scanned twice in
+total whatever the number of columns, and the fills depend only on the
+uncleaned input.
 
 Only values exactly equal to the sentinel are replaced; NULL, lower-case or
 padded look-alikes stay as they are and never count toward a fill.
@@ -72,17 +73,15 @@ def fill_sentinel(
 
     Returns the same rows and columns, one for one, in input order.
     """
+    names = list(rules)
     fills = df.agg(
-        *[rule(F.col(name), sentinel).alias(f"_fill_{i}") for i, (name, rule) in enumerate(rules.items())]
+        F.struct(*[rules[name](F.col(name), sentinel).alias(name) for name in names]).alias("fills")
+    ).scalar()
+    return df.select(
+        *[
+            F.when(F.col(c) == F.lit(sentinel), fills[c]).otherwise(F.col(c)).alias(c)
+            if c in rules
+            else F.col(c)
+            for c in df.columns
+        ]
     )
-    joined = df.crossJoin(F.broadcast(fills))  # exactly one row
-    out = []
-    for c in df.columns:
-        if c in rules:
-            i = list(rules).index(c)
-            out.append(
-                F.when(F.col(c) == F.lit(sentinel), F.col(f"_fill_{i}")).otherwise(F.col(c)).alias(c)
-            )
-        else:
-            out.append(F.col(c))
-    return joined.select(*out)

@@ -236,7 +236,7 @@ def clean_maintenance(maintenance: DataFrame, sentinel: str = "N/A") -> DataFram
 
     Integer columns get the truncated mean, rate columns the one-place mean of
     whole-rounded values, category columns the most frequent value. All nine
-    fills come from one aggregate over the uncleaned input.
+    fills come from one aggregate over the uncleaned input, evaluated once.
     """
     rules = {c: integer_mean_fill for c in MAINTENANCE_INTEGER_COLUMNS}
     rules.update({c: one_place_mean_fill for c in MAINTENANCE_DECIMAL_COLUMNS})

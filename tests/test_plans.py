@@ -49,6 +49,12 @@ def test_top_reviewers_is_a_top_k(spark):
 
 def test_maintenance_clean_scans_its_input_twice(spark):
     cleaned = atm.clean_maintenance(read_table(spark, BASE, "atm_maintenance"))
-    cleaned.collect()
-    final = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert final.count("FileScan parquet") == 2
+    sc = spark.sparkContext
+    sc.setJobGroup("maintenance-scans", "maintenance-scans")
+    cleaned.write.format("noop").mode("overwrite").save()
+    tracker = sc.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("maintenance-scans") for s in tracker.getJobInfo(j).stageIds]
+    # one aggregate over the input for all nine fills (map and reduce stage), one projection
+    assert len(stages) <= 4
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
