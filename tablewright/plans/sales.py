@@ -56,12 +56,19 @@ def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFr
 # ------------------------------------------------------------------ order fulfilment
 
 
-def order_fulfilment(headers: DataFrame, territories: DataFrame, ship_methods: DataFrame) -> DataFrame:
+def order_fulfilment(
+    headers: DataFrame,
+    territories: DataFrame,
+    ship_methods: DataFrame,
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
     """Fulfilment report per current order.
 
     Day counts are midnights crossed from the order date; shipping on the due
     date counts as early, and an unshipped order (NULL ship date) as late.
-    Orders with a NULL or unknown territory or ship method drop out.
+    Orders with a NULL or unknown territory or ship method drop out. ``extra``
+    names current-order columns to carry along (for reports built on top),
+    so the current revisions are derived only once.
     """
     orders = current_orders(headers)
     terr = dimension(territories.select("territory_id", F.col("name").alias("territory"), F.col("group_name").alias("continent")))
@@ -87,6 +94,7 @@ def order_fulfilment(headers: DataFrame, territories: DataFrame, ship_methods: D
         "territory",
         "continent",
         F.when(fulfilment >= processing, SHIPPED_EARLY).otherwise(SHIPPED_LATE).alias("shipment_timing"),
+        *extra,
     )
 
 
@@ -429,10 +437,12 @@ SELECT 'order_lines', sales_order_detail_id, 'unknown_product' FROM lines
 # ---------------------------------------------------------- salesperson performance
 
 
-def salesperson_performance(fulfilment: DataFrame, headers: DataFrame) -> DataFrame:
-    """Orders, revenue (sub-total) and late shipments per sales person."""
-    sub_totals = current_orders(headers).select("sales_order_id", "sub_total")
-    rows = fulfilment.where(F.col("sales_person_id").isNotNull()).join(sub_totals, "sales_order_id")
+def salesperson_performance(fulfilment: DataFrame) -> DataFrame:
+    """Orders, revenue (the current order's sub-total) and late shipments per sales person.
+
+    ``fulfilment`` is the fulfilment report carrying ``sub_total``.
+    """
+    rows = fulfilment.where(F.col("sales_person_id").isNotNull())
     return rows.groupBy("sales_person_id").agg(
         F.count("*").alias("orders"),
         F.sum("sub_total").alias("revenue"),
@@ -441,7 +451,13 @@ def salesperson_performance(fulfilment: DataFrame, headers: DataFrame) -> DataFr
 
 
 def sales_salesperson_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return salesperson_performance(sales_order_fulfilment(spark, base_dir), read_table(spark, base_dir, "order_headers"))
+    report = order_fulfilment(
+        read_table(spark, base_dir, "order_headers"),
+        read_table(spark, base_dir, "territories"),
+        read_table(spark, base_dir, "ship_methods"),
+        extra=("sub_total",),
+    )
+    return salesperson_performance(report)
 
 
 SALESPERSON_PERFORMANCE_SQL = f"""
