@@ -183,9 +183,20 @@ def valid_transactions(tx: DataFrame) -> DataFrame:
 
 
 def load_valid_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid transactions straight from the feeds (consolidation shuffle included)."""
     return valid_transactions(consolidate_feeds(read_feed(spark, base_dir)))
 
 
+def published_valid_transactions(spark: SparkSession, table: str = "atm_transactions_valid") -> DataFrame:
+    """Valid transactions from the table :func:`atm_feed_validation` published.
+
+    The published rows are already distinct and valid, so this adds only the
+    typed columns (a projection, no shuffle). Use it to run several reports
+    after one validation run instead of consolidating the feeds per report.
+    """
+    return valid_transactions(spark.table(table))
+
+
 def atm_feed_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate consolidated transactions; publish valid rows and the quarantine.
 

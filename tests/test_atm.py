@@ -97,3 +97,11 @@ def test_value_ranks_other_column(spark):
     rows = ranks.collect()
     assert min(r["frequency_rank"] for r in rows) == 1
     assert "N/A" not in {r["value"] for r in rows}
+
+
+def test_reports_from_the_published_validation(spark):
+    base = data_dir("odd")
+    atm.atm_feed_validation(spark, base)
+    from_table = atm.hourly_profile(atm.published_valid_transactions(spark))
+    direct = atm.hourly_profile(atm.load_valid_transactions(spark, base))
+    assert from_table.exceptAll(direct).count() == 0 and direct.exceptAll(from_table).count() == 0
