@@ -502,15 +502,16 @@ FROM valid GROUP BY location_id, type_id
 """
 
 
-def distinct_cardholders_approx(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per machine: HyperLogLog++ estimate of distinct cardholders and the exact row count.
+def distinct_cardholders_approx(valid: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per machine: HyperLogLog estimate of distinct cardholders and the exact row count.
 
-    The sketch is a fixed-size partial aggregate, so a hot machine costs no
-    more memory than a quiet one. ``rsd`` is the target relative standard
-    deviation.
+    Uses DataSketches HLL sketches: a sketch stays a short list while a
+    machine has few cardholders and is bounded by ``2^lg_config_k`` registers
+    however hot the machine is, so partial aggregation per task is cheap.
+    ``lg_config_k`` = 14 gives about 0.8% relative error.
     """
     return valid.groupBy("atm_id").agg(
-        F.approx_count_distinct("cardholder_id", rsd).alias("cardholders_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("cardholder_id", lg_config_k)).alias("cardholders_estimate"),
         F.count("*").alias("transactions"),
     )
 
