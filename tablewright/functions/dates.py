@@ -1,4 +1,4 @@
-"""Calendar arithmetic with the conventions of the source reports."""
+"""Calendar arithmetic: minute boundaries, Sunday-start weeks, calendar-year differences."""
 
 from __future__ import annotations
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import minute_boundaries
+from tablewright.functions.numeric import round_half_away
 from tablewright.functions.text import DIGITS_PATTERN, digits_text, integer_text, parse_timestamp_text
 from tablewright.operators.aggregates import frequency_ranks
 from tablewright.operators.impute import (
@@ -85,7 +86,7 @@ def add_durations(tx: DataFrame) -> DataFrame:
     return tx.select(
         *FEED_COLUMNS,
         minutes.alias("duration_minutes"),
-        F.round(minutes.cast("decimal(20,0)") / F.lit(60), 2).cast("double").alias("duration_hours"),
+        round_half_away(minutes.cast("decimal(20,0)") / F.lit(60), 2).cast("double").alias("duration_hours"),
         F.hour(start).cast("tinyint").alias("start_hour"),
     )
 

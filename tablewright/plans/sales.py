@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.relational import copies_once, dimension, latest_by_key
+from tablewright.operators.relational import copies_once, dimension, latest_by_key, top_k
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import read_table
 
@@ -326,7 +326,7 @@ def top_products(details: DataFrame, k: int = 10) -> DataFrame:
     revenue = details.groupBy("product_id").agg(
         F.first("product_name").alias("product_name"), F.sum("sales").alias("revenue")
     )
-    top = revenue.orderBy(F.desc("revenue"), F.asc("product_id")).limit(k)
+    top = top_k(revenue, k, [F.desc("revenue"), F.asc("product_id")])
     rank = F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc("product_id")))
     return top.select(rank.cast("int").alias("rank"), "product_id", "product_name", "revenue")
 

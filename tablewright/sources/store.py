@@ -65,17 +65,14 @@ class TableStore:
         """A new, unused folder for one version of ``name``."""
         return f"{self.location(name)}/{new_version()}"
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new version of table ``name`` and return the table.
 
         The write goes to a folder no earlier run used; the catalog entry is an
         external table, so dropping the old entry leaves its files untouched.
         """
         path = self.fresh_path(name)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
         self.spark.catalog.createTable(name, path=path, source="parquet")
         return self.spark.table(name)
