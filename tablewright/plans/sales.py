@@ -468,3 +468,53 @@ FROM ({ORDER_FULFILMENT_SQL}) f JOIN current_orders o ON f.sales_order_id = o.sa
 WHERE f.sales_person_id IS NOT NULL
 GROUP BY f.sales_person_id
 """
+
+
+# -------------------------------------------------------------- customer cohorts
+
+
+def customer_cohorts(headers: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first current order, followed month by month.
+
+    One row per (cohort year and month, order year and month) that occurs:
+    ``customers`` counts distinct customers of the cohort ordering that month,
+    ``orders`` their current orders and ``total_due`` the amount. Orders are
+    first summed per (customer, month), so a customer with many orders meets
+    the cohort lookup as at most one row per month.
+    """
+    orders = current_orders(headers).select("customer_id", "order_date", "total_due")
+    month = F.trunc("order_date", "month")
+    per_month = orders.groupBy("customer_id", month.alias("order_month")).agg(
+        F.count("*").alias("orders"), F.sum("total_due").alias("total_due")
+    )
+    first = per_month.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    joined = per_month.join(first, "customer_id")
+    return joined.groupBy(
+        F.year("cohort_month").alias("cohort_year"),
+        F.month("cohort_month").alias("cohort_month"),
+        F.year("order_month").alias("order_year"),
+        F.month("order_month").alias("order_month"),
+    ).agg(
+        F.count("*").alias("customers"),
+        F.sum("orders").alias("orders"),
+        F.sum("total_due").alias("total_due"),
+    )
+
+
+def sales_customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customer_cohorts(read_table(spark, base_dir, "order_headers"))
+
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+per_month AS (
+    SELECT customer_id, date_trunc('month', order_date) AS order_month, count(*) AS orders, sum(total_due) AS total_due
+    FROM current_orders GROUP BY 1, 2
+),
+firsts AS (SELECT customer_id, min(order_month) AS cohort_month FROM per_month GROUP BY 1)
+SELECT CAST(year(f.cohort_month) AS INTEGER) AS cohort_year, CAST(month(f.cohort_month) AS INTEGER) AS cohort_month,
+       CAST(year(p.order_month) AS INTEGER) AS order_year, CAST(month(p.order_month) AS INTEGER) AS order_month,
+       count(*) AS customers, CAST(sum(p.orders) AS BIGINT) AS orders, sum(p.total_due) AS total_due
+FROM per_month p JOIN firsts f ON p.customer_id = f.customer_id
+GROUP BY 1, 2, 3, 4
+"""

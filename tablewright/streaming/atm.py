@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tablewright.plans.atm import CHECKED_TRANSACTIONS_CTE, valid_transactions
-from tablewright.sources.store import new_version, work_root
+from tablewright.sources.store import TableStore, new_version, work_root
 from tablewright.sources.tables import FEED_COLUMNS, FEED_SCHEMA
 from tablewright.streaming.sources import read_stream
-from tablewright.streaming.updates import current_values, update_log_writer
+from tablewright.streaming.updates import current_values, publish_current, update_log_writer
 
 HOURLY_KEYS = ["atm_id", "window_start"]
 HOURLY_SCHEMA = StructType(
@@ -111,11 +111,15 @@ def atm_feed_stream_consolidate(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def atm_stream_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream ``atm_feed`` from ``base_dir`` into fresh hourly counts and return them."""
+    """Stream ``atm_feed`` from ``base_dir`` into fresh hourly counts.
+
+    When the stream has caught up, the current counts are published as the
+    ``atm_hourly_counts`` table, which is returned.
+    """
     run = _run_folder(spark, "atm_hourly_counts")
     source = read_stream(spark, base_dir, FEED_SCHEMA, glob="atm_feed.parquet")
     hourly_counts_stream(source, f"{run}/log", f"{run}/checkpoint").awaitTermination()
-    return read_hourly_counts(spark, f"{run}/log")
+    return publish_current(TableStore(spark), "atm_hourly_counts", read_hourly_counts(spark, f"{run}/log"))
 
 
 HOURLY_COUNTS_SQL = CHECKED_TRANSACTIONS_CTE + """

@@ -21,9 +21,9 @@ from pyspark.sql.types import (
 
 from tablewright.functions.numeric import percent
 from tablewright.plans.epidemic import countries, deaths
-from tablewright.sources.store import new_version, work_root
+from tablewright.sources.store import TableStore, new_version, work_root
 from tablewright.streaming.sources import read_stream
-from tablewright.streaming.updates import current_values, update_log_writer
+from tablewright.streaming.updates import current_values, publish_current, update_log_writer
 
 CASES_SCHEMA = StructType(
     [
@@ -74,8 +74,12 @@ def read_global_daily(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def epi_stream_global_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream ``epi_cases`` from ``base_dir`` into fresh daily totals and return them."""
+    """Stream ``epi_cases`` from ``base_dir`` into fresh daily totals.
+
+    When the stream has caught up, the current totals are published as the
+    ``epi_global_daily_totals`` table, which is returned.
+    """
     run = f"{work_root(spark)}/streams/epi_global_daily/{new_version()}"
     source = read_stream(spark, base_dir, CASES_SCHEMA, glob="epi_cases.parquet")
     global_daily_stream(source, f"{run}/log", f"{run}/checkpoint").awaitTermination()
-    return read_global_daily(spark, f"{run}/log")
+    return publish_current(TableStore(spark), "epi_global_daily_totals", read_global_daily(spark, f"{run}/log"))

@@ -25,6 +25,11 @@ def update_log_writer(log_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def publish_current(store, name: str, current: DataFrame) -> DataFrame:
+    """Compact an update log: publish its current values as a new version of table ``name``."""
+    return store.replace(name, current)
+
+
 def current_values(spark: SparkSession, log_path: str, keys: list[str], schema=None) -> DataFrame:
     """The latest value of every key in the update log at ``log_path``."""
     reader = spark.read
