@@ -8,7 +8,7 @@ from tablewright.operators.relational import (
     copies_once,
     top_k,
 )
-from tablewright.operators.aggregates import frequency_ranks, running_total
+from tablewright.operators.aggregates import frequency_ranks, running_total, with_running_total
 from tablewright.operators.impute import (
     fill_sentinel,
     integer_mean_fill,
@@ -27,6 +27,7 @@ __all__ = [
     "top_k",
     "frequency_ranks",
     "running_total",
+    "with_running_total",
     "fill_sentinel",
     "integer_mean_fill",
     "mode_fill",

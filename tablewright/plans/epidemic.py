@@ -19,7 +19,7 @@ from tablewright.functions.dates import sunday_week_of_year
 
 from tablewright.functions.numeric import percent, ratio, truncating_div
 from tablewright.functions.text import SIGNED_INTEGER_PATTERN, digits_text, integer_text
-from tablewright.operators.aggregates import running_total
+from tablewright.operators.aggregates import with_running_total
 from tablewright.operators.relational import join_prefixed
 from tablewright.sources.store import TableStore, publish_view
 from tablewright.sources.tables import read_table
@@ -326,13 +326,13 @@ def vaccination_running(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Country vaccination rows with the running total per location up to each date.
 
     Rows of one date share the total; NULL values add nothing; the total is
-    NULL until the first readable value. The window sorts one location's days
-    in one task, which is bounded by the number of days per location.
+    NULL until the first readable value. Values are summed per (location,
+    date) before the window, so the window sorts at most one row per day of a
+    location however many rows repeat a day.
     """
     rows = _country_vaccinations(cases, vaccinations)
-    return rows.withColumn(
-        "running_vaccinations",
-        running_total(digits_text("new_vaccinations"), ["location"], "date"),
+    return with_running_total(
+        rows, digits_text("new_vaccinations"), ["location"], "date", "running_vaccinations"
     )
 
 

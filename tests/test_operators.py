@@ -134,3 +134,23 @@ def test_reachable_pairs_rejects_cycles(spark):
     df = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "id long, boss long")
     with pytest.raises(CycleError):
         reachable_pairs(df, "id", "boss").collect()
+
+
+def test_running_total_by_day_equals_window_form(spark):
+    d = dt.datetime
+    rows = [
+        ("A", d(2021, 1, 1), None),
+        ("A", d(2021, 1, 2), 5),
+        ("A", d(2021, 1, 2), 1),
+        ("A", d(2021, 1, 2), None),
+        ("A", d(2021, 1, 3), None),
+        ("A", d(2021, 1, 4), 2),
+        ("B", d(2021, 1, 1), 7),
+        (None, d(2021, 1, 1), 3),
+    ]
+    df = spark.createDataFrame(rows, "loc string, day timestamp_ntz, v long")
+    from tablewright.operators import with_running_total
+
+    by_day = with_running_total(df, F.col("v"), ["loc"], "day", "r")
+    window = df.withColumn("r", running_total(F.col("v"), ["loc"], "day"))
+    assert sorted(map(tuple, by_day.collect()), key=str) == sorted(map(tuple, window.collect()), key=str)
