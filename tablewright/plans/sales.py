@@ -479,16 +479,17 @@ def customer_cohorts(headers: DataFrame) -> DataFrame:
     One row per (cohort year and month, order year and month) that occurs:
     ``customers`` counts distinct customers of the cohort ordering that month,
     ``orders`` their current orders and ``total_due`` the amount. Orders are
-    first summed per (customer, month), so a customer with many orders meets
-    the cohort lookup as at most one row per month.
+    first summed per (customer, month), so the window that finds a customer's
+    first month sees at most one row per month, however many orders the
+    customer placed.
     """
     orders = current_orders(headers).select("customer_id", "order_date", "total_due")
     month = F.trunc("order_date", "month")
     per_month = orders.groupBy("customer_id", month.alias("order_month")).agg(
         F.count("*").alias("orders"), F.sum("total_due").alias("total_due")
     )
-    first = per_month.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
-    joined = per_month.join(first, "customer_id")
+    first = F.min("order_month").over(Window.partitionBy("customer_id"))
+    joined = per_month.withColumn("cohort_month", first)
     return joined.groupBy(
         F.year("cohort_month").alias("cohort_year"),
         F.month("cohort_month").alias("cohort_month"),
