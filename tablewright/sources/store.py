@@ -70,10 +70,22 @@ class TableStore:
 
         The write goes to a folder no earlier run used; the catalog entry is an
         external table, so dropping the old entry leaves its files untouched.
+        An existing managed table or view of that name is never dropped: the
+        call fails instead, because dropping it would delete data this store
+        did not write.
         """
+        existing = None
+        if self.spark.catalog.tableExists(name):
+            existing = self.spark.catalog.getTable(name)
+            if existing.tableType != "EXTERNAL":
+                raise RuntimeError(
+                    f"{name} exists as a {existing.tableType.lower()} table or view; "
+                    "choose another name"
+                )
         path = self.fresh_path(name)
         df.write.mode("errorifexists").parquet(path)
-        self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        if existing is not None:
+            self.spark.sql(f"DROP TABLE `{name}`")  # external: metadata only
         self.spark.catalog.createTable(name, path=path, source="parquet")
         return self.spark.table(name)
 

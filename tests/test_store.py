@@ -18,3 +18,16 @@ def test_view_is_replaced_and_reevaluated(spark):
     assert spark.table("v_numbers").count() == 4
     publish_view(spark.range(2), "v_numbers")
     assert spark.table("v_numbers").count() == 2
+
+
+def test_never_drops_a_managed_table_or_view(spark):
+    import pytest
+
+    store = TableStore(spark, root=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    spark.range(3).write.saveAsTable("t_managed_elsewhere")
+    with pytest.raises(RuntimeError):
+        store.replace("t_managed_elsewhere", spark.range(1))
+    assert spark.table("t_managed_elsewhere").count() == 3
+    publish_view(spark.range(2), "v_elsewhere")
+    with pytest.raises(RuntimeError):
+        store.replace("v_elsewhere", spark.range(1))
