@@ -46,7 +46,7 @@ def test_peak_vaccinations_sorted_by_location(spark):
 
 
 def test_reviews_per_city_most_first(spark):
-    vals = [r["reviews"] for r in reviews.reviews_per_city_job(spark, ODD).collect()]
+    vals = [r["reviews"] for r in reviews.reviews_per_city(spark, ODD).collect()]
     assert _none_last_desc(vals)
 
 
@@ -64,5 +64,5 @@ def test_top_reviewers_tie_break(spark):
         [("u1", "Bea", 5), ("u2", None, 9), ("u3", "Al", 9), ("u4", "Al", 9), ("u5", "Cy", None)],
         "user_id string, name string, review_count int",
     )
-    got = [tuple(r) for r in reviews.top_reviewers(df, 3).collect()]
+    got = [tuple(r) for r in reviews.top_reviewers_by_count(df, 3).collect()]
     assert got == [("u3", "Al", 9), ("u4", "Al", 9), ("u2", None, 9)]

@@ -43,7 +43,7 @@ def test_filter_and_columns_reach_the_scan(spark):
 
 
 def test_top_reviewers_is_a_top_k(spark):
-    plan = _plan(reviews.top_reviewers(read_table(spark, BASE, "reviewers"), 3))
+    plan = _plan(reviews.top_reviewers_by_count(read_table(spark, BASE, "reviewers"), 3))
     assert "TakeOrderedAndProject" in plan
 
 
