@@ -49,3 +49,19 @@ SELECT sales_order_id, revision_number, order_date, due_date, ship_date, status,
 FROM (SELECT *, row_number() OVER (PARTITION BY sales_order_id ORDER BY revision_number DESC) AS rn
       FROM order_headers) WHERE rn = 1
 """
+
+
+def upsert_orders_stream(headers_stream: DataFrame, store: TableStore, name: str, checkpoint_path: str, available_now: bool = True):
+    """Start merging a stream of order header rows into table ``name``; returns the query.
+
+    Each micro-batch is merged with :func:`upsert_orders`. A micro-batch
+    replayed after a failure merges the same rows again, which changes
+    nothing, so the table is exactly-once without further bookkeeping.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_orders(store, name, batch)
+
+    writer = headers_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -103,3 +103,15 @@ def test_upsert_independent_of_batching_and_order(spark):
     again = upserts.upsert_orders(store, "orders_b", headers)  # the same rows again
     assert sorted(tuple(r) for r in again.collect()) == whole
     assert_same_rows(again, ODD, upserts.CURRENT_ORDERS_TABLE_SQL)
+
+
+def test_upsert_stream_matches_batch(spark):
+    _, paths = _split_table("order_headers", 3)
+    source, out = _fresh(), _fresh()
+    store = TableStore(spark, root=f"{out}/tables")
+    schema = _orders(spark).schema
+    for upto in (1, 3):
+        _arrive(paths, source, upto)
+        stream = read_stream(spark, source, schema, max_files_per_trigger=1)
+        upserts.upsert_orders_stream(stream, store, "orders_streamed", f"{out}/cp").awaitTermination()
+    assert_same_rows(spark.table("orders_streamed"), ODD, upserts.CURRENT_ORDERS_TABLE_SQL)
