@@ -28,6 +28,7 @@ def reachable_pairs(edges: DataFrame, child: str, parent: str) -> DataFrame:
         edges.where(F.col(parent).isNotNull())
         .select(F.col(child).alias("_child"), F.col(parent).alias("_parent"))
         .join(nodes, F.col("_parent") == F.col("_known"), "left_semi")  # drop unknown parents
+        .checkpoint()  # every level joins these edges; compute them once
     )
     level = links.select(
         F.col("_parent").alias("ancestor_id"),
