@@ -4,6 +4,8 @@ from tablewright.sources.tables import (
     FEED_COLUMNS,
     FEED_SCHEMA,
     read_feed,
+    read_regional_feeds,
+    read_text_table,
     read_table,
     table_path,
 )
@@ -13,6 +15,8 @@ __all__ = [
     "FEED_COLUMNS",
     "FEED_SCHEMA",
     "read_feed",
+    "read_regional_feeds",
+    "read_text_table",
     "read_table",
     "table_path",
     "TableStore",

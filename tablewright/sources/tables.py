@@ -39,6 +39,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_text_table(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """Read a Parquet table, binding its first ``len(names)`` columns to ``names`` by position as text.
+
+    For feeds that each name their columns differently (``ATM_ID``,
+    ``ATMID``): the position decides, and every value is kept as stored text.
+    """
+    raw = spark.read.parquet(path)
+    if len(raw.columns) < len(names):
+        raise ValueError(f"{path} has {len(raw.columns)} columns, {len(names)} expected")
+    return raw.select(*[F.col(f"`{src}`").cast("string").alias(dst) for src, dst in zip(raw.columns, names)])
+
+
+def read_regional_feeds(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
+    """Read separately stored regional feeds, each as the eight feed values in text."""
+    return [read_text_table(spark, p, FEED_COLUMNS) for p in paths]
+
+
 def read_feed(spark: SparkSession, base_dir: str, name: str = "atm_feed") -> DataFrame:
     """Read the stacked regional feeds with an all-text schema, by position.
 
@@ -46,8 +63,4 @@ def read_feed(spark: SparkSession, base_dir: str, name: str = "atm_feed") -> Dat
     :data:`FEED_COLUMNS` by position whatever a feed calls them (feeds disagree,
     e.g. ``ATM_ID`` and ``ATMID``), and every value is kept as text.
     """
-    raw = read_table(spark, base_dir, name)
-    cols = raw.columns
-    return raw.select(
-        *[F.col(f"`{src}`").cast("string").alias(dst) for src, dst in zip(cols, FEED_SCHEMA.names)]
-    )
+    return read_text_table(spark, table_path(base_dir, name), FEED_SCHEMA.names)

@@ -105,3 +105,20 @@ def test_reports_from_the_published_validation(spark):
     from_table = atm.hourly_profile(atm.published_valid_transactions(spark))
     direct = atm.hourly_profile(atm.load_valid_transactions(spark, base))
     assert from_table.exceptAll(direct).count() == 0 and direct.exceptAll(from_table).count() == 0
+
+
+def test_separate_feeds_with_other_names_consolidate_by_position(spark):
+    import os
+    import tempfile
+
+    from tablewright.sources.tables import read_regional_feeds
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names_a = ["TransactionID", "Start", "End", "Card", "Loc", "Type", "Amount", "ATM_ID"]
+    names_b = ["TransactionID", "Start", "End", "Card", "Loc", "Type", "Amount", "ATMID"]
+    spark.createDataFrame([GOOD, GOOD], names_a).write.parquet(os.path.join(folder, "a"))
+    spark.createDataFrame([GOOD], names_b).write.parquet(os.path.join(folder, "b"))
+    feeds = read_regional_feeds(spark, [os.path.join(folder, "a"), os.path.join(folder, "b")])
+    out = atm.consolidate_feeds(*feeds)
+    assert out.columns == FEED_COLUMNS
+    assert [tuple(r) for r in out.collect()] == [GOOD]
