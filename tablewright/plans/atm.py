@@ -563,3 +563,27 @@ def atm_problem_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 PROBLEM_SUMMARY_SQL = f"""{CHECKED_TRANSACTIONS_CTE}
 SELECT atm_id, problem, count(*) AS rows FROM checked WHERE problem IS NOT NULL GROUP BY atm_id, problem
 """
+
+
+def all_reports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Every cash-machine report from one consolidation and validation of the feeds.
+
+    The valid transactions are checkpointed once to the shared checkpoint
+    folder (so the distinct over all feed rows runs once, and a lost executor
+    recomputes nothing upstream of it); each report is then one aggregation
+    over them.
+    """
+    TableStore(spark)  # makes sure checkpoints have a folder
+    valid = load_valid_transactions(spark, base_dir).checkpoint()
+    calendar = calendar_dimension(spark)
+    maintenance = clean_maintenance(read_table(spark, base_dir, "atm_maintenance"))
+    return {
+        "daily_activity": daily_activity(valid, calendar),
+        "weekly_activity": weekly_activity(valid, calendar),
+        "hourly_profile": hourly_profile(valid),
+        "machine_usage": machine_usage(valid, maintenance),
+        "cardholder_activity": cardholder_activity(valid),
+        "location_type_mix": location_type_mix(valid),
+        "distinct_cardholders_approx": distinct_cardholders_approx(valid),
+        "amount_quantiles_approx": amount_quantiles_approx(valid),
+    }

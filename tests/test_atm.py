@@ -122,3 +122,12 @@ def test_separate_feeds_with_other_names_consolidate_by_position(spark):
     out = atm.consolidate_feeds(*feeds)
     assert out.columns == FEED_COLUMNS
     assert [tuple(r) for r in out.collect()] == [GOOD]
+
+
+def test_all_reports_share_one_consolidation(spark):
+    base = data_dir("odd")
+    reports = atm.all_reports(spark, base)
+    assert len(reports) == 8
+    direct = atm.atm_cardholder_activity(spark, base)
+    shared = reports["cardholder_activity"]
+    assert shared.exceptAll(direct).count() == 0 and direct.exceptAll(shared).count() == 0
