@@ -542,3 +542,33 @@ SELECT location, year, week_of_year, cases, deaths,
        cases - lag(cases) OVER w AS cases_change, deaths - lag(deaths) OVER w AS deaths_change
 FROM weekly WINDOW w AS (PARTITION BY location ORDER BY year, week_of_year)
 """
+
+
+# ------------------------------------------------------------------- peak day
+
+
+def peak_new_cases_day(cases: DataFrame) -> DataFrame:
+    """Each country's day with the most new cases (the earliest such day on ties).
+
+    One aggregate of ``min(struct(-new_cases, date))`` per location: partial
+    per task, so no location's days are ever sorted or gathered together.
+    Rows without new cases are ignored; a country with none gives no row.
+    """
+    rows = countries(cases).where(F.col("new_cases").isNotNull())
+    best = rows.groupBy("location").agg(F.min(F.struct((-F.col("new_cases")).alias("k"), "date")).alias("_b"))
+    return best.select(
+        "location", F.col("_b.date").alias("peak_date"), (-F.col("_b.k")).alias("peak_new_cases")
+    )
+
+
+def epi_peak_new_cases_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return peak_new_cases_day(_cases(spark, base_dir))
+
+
+PEAK_NEW_CASES_DAY_SQL = """
+SELECT location, date AS peak_date, new_cases AS peak_new_cases FROM (
+    SELECT location, date, new_cases,
+           row_number() OVER (PARTITION BY location ORDER BY new_cases DESC, date) AS rn
+    FROM epi_cases WHERE continent IS NOT NULL AND new_cases IS NOT NULL
+) WHERE rn = 1
+"""
