@@ -18,6 +18,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -90,6 +91,24 @@ class TableStore:
         return self.spark.table(name)
 
 
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Append ``df`` to the current version of table ``name``, binding columns by position.
+
+        Each column is cast to the type of the table column in the same
+        position, as ``INSERT INTO ... SELECT`` does; a column-count mismatch is
+        an error. Appending is not idempotent: a rerun appends again, so jobs
+        that must survive reruns publish with :meth:`replace` instead.
+        """
+        target = self.spark.table(name)
+        if len(df.columns) != len(target.columns):
+            raise ValueError(f"{name} has {len(target.columns)} columns, got {len(df.columns)}")
+        typed = df.select(
+            *[F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target.schema.fields)]
+        )
+        typed.write.insertInto(name)
+        return self.spark.table(name)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a view re-evaluated on every read, replacing any view of that name."""
     df.createOrReplaceTempView(name)

@@ -31,3 +31,12 @@ def test_never_drops_a_managed_table_or_view(spark):
     publish_view(spark.range(2), "v_elsewhere")
     with pytest.raises(RuntimeError):
         store.replace("v_elsewhere", spark.range(1))
+
+
+def test_append_binds_by_position_and_casts(spark):
+    store = TableStore(spark, root=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store.replace("t_append", spark.createDataFrame([(1, "a")], "id long, label string"))
+    extra = spark.createDataFrame([("2", "b")], "other_name string, another string")
+    out = store.append("t_append", extra)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "b")]
+    assert out.schema["id"].dataType.simpleString() == "bigint"
