@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import OrderedDict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that :func:`dimension` will ship to every task.
 DEFAULT_BROADCAST_ROWS = 100_000
+# Size verdicts already established in this process, keyed by plan and input files.
+_SMALL_LOOKUPS: OrderedDict[tuple, bool] = OrderedDict()
+_SMALL_LOOKUPS_LIMIT = 256
 
 
 def distinct_rows(*frames: DataFrame) -> DataFrame:
@@ -59,11 +63,19 @@ def dimension(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFram
 
     Counting at most ``max_rows + 1`` rows is a cheap bounded check. Above the
     bound the lookup is returned unmarked and Spark picks a shuffle join (with
-    adaptive execution free to switch once it sees runtime sizes).
+    adaptive execution free to switch once it sees runtime sizes). The verdict
+    is remembered for the same plan over the same input files, so a lookup
+    shared by several jobs is counted once; a rewritten table has new files and
+    is counted again.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    small = _SMALL_LOOKUPS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SMALL_LOOKUPS[key] = small
+        while len(_SMALL_LOOKUPS) > _SMALL_LOOKUPS_LIMIT:
+            _SMALL_LOOKUPS.popitem(last=False)
+    return F.broadcast(df) if small else df
 
 
 def join_prefixed(

@@ -154,3 +154,14 @@ def test_running_total_by_day_equals_window_form(spark):
     by_day = with_running_total(df, F.col("v"), ["loc"], "day", "r")
     window = df.withColumn("r", running_total(F.col("v"), ["loc"], "day"))
     assert sorted(map(tuple, by_day.collect()), key=str) == sorted(map(tuple, window.collect()), key=str)
+
+
+def test_dimension_broadcasts_only_under_the_bound(spark):
+    from tablewright.operators import dimension
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(50).withColumnRenamed("id", "k")
+    fact = spark.range(100).withColumnRenamed("id", "k")
+    plan_small = fact.join(dimension(small, max_rows=20), "k")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan_small
+    assert dimension(big, max_rows=20) is big
