@@ -33,7 +33,7 @@ from tablewright.operators.impute import (
     mode_fill,
     one_place_mean_fill,
 )
-from tablewright.operators.relational import dimension, distinct_rows
+from tablewright.operators.relational import distinct_rows
 from tablewright.plans.calendar import CALENDAR_SQL, calendar_dimension
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import FEED_COLUMNS, read_feed, read_table

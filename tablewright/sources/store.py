@@ -90,7 +90,6 @@ class TableStore:
         self.spark.catalog.createTable(name, path=path, source="parquet")
         return self.spark.table(name)
 
-
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append ``df`` to the current version of table ``name``, binding columns by position.
 

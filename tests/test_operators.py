@@ -1,7 +1,6 @@
 """Reusable operators on small hand-made rows."""
 
 import datetime as dt
-import itertools
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,6 +1,5 @@
 """Row order of the sorted reports (the SQL comparison ignores order)."""
 
-from pyspark.sql import functions as F
 
 from tablewright.plans import epidemic, reviews, sales
 from tests.oracle import data_dir

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from tablewright.plans import atm
-from tablewright.sources.tables import FEED_COLUMNS
 
 
 def _skewed_feed(spark, n=30_000):
