@@ -40,8 +40,17 @@ def _decode(c, mapping: dict) -> F.Column:
 # --------------------------------------------------------------------------- inputs
 
 
-def current_orders(headers: DataFrame) -> DataFrame:
-    """The highest revision of each order, all columns as stored."""
+def current_orders(headers: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The highest revision of each order, with ``columns`` as stored (all by default).
+
+    Rows of one (order, revision) are identical copies, so keeping only the
+    columns a report needs before picking the revision gives the same rows and
+    keeps the other columns out of the shuffle (the pick packs the kept
+    columns into one aggregated value, which the optimizer cannot prune).
+    """
+    if columns is not None:
+        keep = ["sales_order_id", "revision_number"] + [c for c in columns if c not in ("sales_order_id", "revision_number")]
+        headers = headers.select(*keep)
     return latest_by_key(headers, ["sales_order_id"], ["revision_number"])
 
 
@@ -70,7 +79,11 @@ def order_fulfilment(
     names current-order columns to carry along (for reports built on top),
     so the current revisions are derived only once.
     """
-    orders = current_orders(headers)
+    needed = [
+        "customer_id", "sales_person_id", "order_date", "due_date", "ship_date",
+        "status", "online_order_flag", "territory_id", "ship_method_id", *extra,
+    ]
+    orders = current_orders(headers, needed)
     terr = dimension(territories.select("territory_id", F.col("name").alias("territory"), F.col("group_name").alias("continent")))
     ship = dimension(ship_methods.select("ship_method_id", F.col("name").alias("shipping_company")))
     joined = orders.join(terr, "territory_id").join(ship, "ship_method_id")
@@ -180,7 +193,7 @@ WHERE p.subcategory_id IS NOT NULL
 
 def customer_territories(headers: DataFrame, territories: DataFrame) -> DataFrame:
     """Distinct (customer, territory) pairs of current orders, with the territory name."""
-    pairs = current_orders(headers).select("customer_id", "territory_id").distinct()
+    pairs = current_orders(headers, ["customer_id", "territory_id"]).select("customer_id", "territory_id").distinct()
     terr = dimension(territories.select("territory_id", F.col("name").alias("territory")))
     return pairs.join(terr, "territory_id").select("customer_id", "territory_id", "territory")
 
@@ -204,7 +217,7 @@ def customer_summary(headers: DataFrame) -> DataFrame:
     A few customers hold many orders; partial aggregation collapses them to one
     row per task before the shuffle.
     """
-    return current_orders(headers).groupBy("customer_id").agg(
+    return current_orders(headers, ["customer_id", "total_due", "order_date"]).groupBy("customer_id").agg(
         F.count("*").alias("orders"),
         F.sum("total_due").alias("total_due"),
         F.min("order_date").alias("first_order"),
@@ -236,7 +249,7 @@ def monthly_territory_revenue(lines: DataFrame, headers: DataFrame, territories:
     per_order = distinct_lines(lines, ["sales_order_id", "order_qty", "line_total"]).groupBy("sales_order_id").agg(
         F.sum("order_qty").alias("quantity"), F.sum("line_total").alias("revenue")
     )
-    orders = current_orders(headers).select("sales_order_id", "order_date", "territory_id")
+    orders = current_orders(headers, ["order_date", "territory_id"]).select("sales_order_id", "order_date", "territory_id")
     terr = dimension(territories.select("territory_id", "group_name"))
     joined = per_order.join(orders, "sales_order_id").join(terr, "territory_id")
     return joined.groupBy(
@@ -361,7 +374,7 @@ def referential_audit(
     method and a status outside 1-6; distinct lines for a missing order header
     and an unknown product. A record with two problems gives two rows.
     """
-    orders = current_orders(headers)
+    orders = current_orders(headers, ["territory_id", "ship_method_id", "status"])
     terr = dimension(territories.select(F.col("territory_id").alias("_tid"), F.lit(True).alias("_t_ok")))
     ship = dimension(ship_methods.select(F.col("ship_method_id").alias("_sid"), F.lit(True).alias("_s_ok")))
     checked = orders.join(terr, orders["territory_id"] == terr["_tid"], "left").join(
@@ -483,7 +496,7 @@ def customer_cohorts(headers: DataFrame) -> DataFrame:
     first month sees at most one row per month, however many orders the
     customer placed.
     """
-    orders = current_orders(headers).select("customer_id", "order_date", "total_due")
+    orders = current_orders(headers, ["customer_id", "order_date", "total_due"]).select("customer_id", "order_date", "total_due")
     month = F.trunc("order_date", "month")
     per_month = orders.groupBy("customer_id", month.alias("order_month")).agg(
         F.count("*").alias("orders"), F.sum("total_due").alias("total_due")

@@ -58,3 +58,10 @@ def test_maintenance_clean_scans_its_input_twice(spark):
     assert len(stages) <= 4
     plan = cleaned._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_revision_pick_reads_only_needed_header_columns(spark):
+    plan = _plan(sales.sales_customer_summary(spark, BASE))
+    scan = [line for line in plan.split("\n") if "order_headers" in line and "ReadSchema" in line][0]
+    # with every column read, due_date would follow order_date
+    assert "ReadSchema: struct<sales_order_id:bigint,revision_number:int,order_date:timestamp_ntz,customer_id:bigint" in scan
