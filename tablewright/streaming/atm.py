@@ -5,11 +5,15 @@
 * :func:`hourly_counts_stream` maintains transaction counts and amounts per
   machine and hour; rows arriving late still update their own hour.
 
-Both de-duplicate with streaming state keyed by the eight values. There is no
-watermark, because a copy may arrive at any time; the state therefore holds one
-entry per distinct row, spread over the shuffle partitions. On large feeds,
-run them with the RocksDB state store provider so that state lives on local
-disk instead of the JVM heap.
+Both de-duplicate with streaming state keyed by the eight values. By default
+there is no watermark, because a copy may arrive at any time; the state then
+holds one entry per distinct row, spread over the shuffle partitions. On large
+feeds, run them with the RocksDB state store provider so that state lives on
+local disk instead of the JVM heap. Where copies are known to arrive within a
+bounded time of each other, pass ``copy_horizon`` (for example ``"2 days"``):
+entries then expire once the stream's arrival time has moved that far past
+them, which bounds the state, and a copy arriving later than the horizon is
+kept as a new row.
 """
 
 from __future__ import annotations
@@ -37,13 +41,25 @@ HOURLY_SCHEMA = StructType(
 )
 
 
-def distinct_feed_rows(feed_stream: DataFrame) -> DataFrame:
-    """The eight feed values, each distinct combination emitted once (NULL matches NULL)."""
-    return feed_stream.select(*FEED_COLUMNS).dropDuplicates(FEED_COLUMNS)
+def distinct_feed_rows(feed_stream: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+    """The eight feed values, each distinct combination emitted once (NULL matches NULL).
+
+    With ``copy_horizon`` the de-duplication remembers a row only for that
+    long after it arrived (micro-batch time), bounding the state.
+    """
+    rows = feed_stream.select(*FEED_COLUMNS)
+    if copy_horizon is None:
+        return rows.dropDuplicates(FEED_COLUMNS)
+    arrived = rows.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", copy_horizon)
+    return arrived.dropDuplicatesWithinWatermark(FEED_COLUMNS).drop("_arrived")
 
 
 def consolidate_stream(
-    feed_stream: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True
+    feed_stream: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    copy_horizon: str | None = None,
 ):
     """Start appending distinct feed rows to the Parquet table at ``output_path``.
 
@@ -52,7 +68,7 @@ def consolidate_stream(
     checkpoint resumes without repeating rows.
     """
     writer = (
-        distinct_feed_rows(feed_stream)
+        distinct_feed_rows(feed_stream, copy_horizon)
         .writeStream.format("parquet")
         .option("path", output_path)
         .option("checkpointLocation", checkpoint_path)

@@ -115,3 +115,14 @@ def test_upsert_stream_matches_batch(spark):
         stream = read_stream(spark, source, schema, max_files_per_trigger=1)
         upserts.upsert_orders_stream(stream, store, "orders_streamed", f"{out}/cp").awaitTermination()
     assert_same_rows(spark.table("orders_streamed"), ODD, upserts.CURRENT_ORDERS_TABLE_SQL)
+
+
+def test_consolidate_stream_with_copy_horizon(spark):
+    _, paths = _split_table("atm_feed", 2)
+    source, out = _fresh(), _fresh()
+    for upto in (1, 2):
+        _arrive(paths, source, upto)
+        stream = read_stream(spark, source, FEED_SCHEMA)
+        atm_stream.consolidate_stream(stream, f"{out}/table", f"{out}/cp", copy_horizon="1 day").awaitTermination()
+    # every copy arrives within the horizon here, so the result is the exact one
+    assert_same_rows(spark.read.parquet(f"{out}/table"), ODD, atm.CONSOLIDATED_SQL)
