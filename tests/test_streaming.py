@@ -126,3 +126,16 @@ def test_consolidate_stream_with_copy_horizon(spark):
         atm_stream.consolidate_stream(stream, f"{out}/table", f"{out}/cp", copy_horizon="1 day").awaitTermination()
     # every copy arrives within the horizon here, so the result is the exact one
     assert_same_rows(spark.read.parquet(f"{out}/table"), ODD, atm.CONSOLIDATED_SQL)
+
+
+def test_update_log_tolerates_replayed_batches(spark):
+    from tablewright.streaming.updates import current_values, update_log_writer
+
+    log = f"{_fresh()}/log"
+    write = update_log_writer(log)
+    first = spark.createDataFrame([("a", 1), ("b", 5)], "k string, total long")
+    write(first, 0)
+    write(first, 0)  # the same micro-batch replayed after a failure
+    write(spark.createDataFrame([("a", 3)], "k string, total long"), 1)
+    got = sorted(tuple(r) for r in current_values(spark, log, ["k"]).collect())
+    assert got == [("a", 3), ("b", 5)]
