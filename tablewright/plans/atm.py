@@ -201,16 +201,23 @@ def published_valid_transactions(spark: SparkSession, table: str = "atm_transact
 def atm_feed_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate consolidated transactions; publish valid rows and the quarantine.
 
-    The checked rows are checkpointed once (to the shared checkpoint folder), then
-    written as two tables - ``atm_transactions_valid`` and
-    ``atm_transactions_quarantine`` - so the consolidation runs only once.
-    Returns every checked row with its problem, read back from the two tables.
+    The checked rows are written once, split by outcome, and published as two
+    tables: ``atm_transactions_valid`` (the eight columns) and
+    ``atm_transactions_quarantine`` (with the problem). Returns every checked
+    row with its problem, read back from the two tables.
     """
-    store = TableStore(spark)  # also makes sure checkpoints have a folder
-    checked = validate_transactions(consolidate_feeds(read_feed(spark, base_dir))).checkpoint()
-    valid = store.replace("atm_transactions_valid", checked.where(F.col("problem").isNull()).drop("problem"))
-    quarantine = store.replace("atm_transactions_quarantine", checked.where(F.col("problem").isNotNull()))
-    return valid.withColumn("problem", F.lit(None).cast("string")).unionByName(quarantine)
+    checked = validate_transactions(consolidate_feeds(read_feed(spark, base_dir)))
+    outcome = F.when(F.col("problem").isNull(), "valid").otherwise("quarantine")
+    tables = TableStore(spark).replace_split(
+        checked.withColumn("outcome", outcome),
+        "outcome",
+        {
+            "valid": ("atm_transactions_valid", FEED_COLUMNS),
+            "quarantine": ("atm_transactions_quarantine", FEED_COLUMNS + ["problem"]),
+        },
+    )
+    valid = tables["atm_transactions_valid"].withColumn("problem", F.lit(None).cast("string"))
+    return valid.unionByName(tables["atm_transactions_quarantine"])
 
 
 VALIDATION_SQL = f"""{CHECKED_TRANSACTIONS_CTE}

@@ -75,20 +75,45 @@ class TableStore:
         call fails instead, because dropping it would delete data this store
         did not write.
         """
-        existing = None
-        if self.spark.catalog.tableExists(name):
-            existing = self.spark.catalog.getTable(name)
-            if existing.tableType != "EXTERNAL":
-                raise RuntimeError(
-                    f"{name} exists as a {existing.tableType.lower()} table or view; "
-                    "choose another name"
-                )
+        existing = self._replaceable(name)
         path = self.fresh_path(name)
         df.write.mode("errorifexists").parquet(path)
+        self._point(name, path, existing)
+        return self.spark.table(name)
+
+    def replace_split(self, df: DataFrame, column: str, tables: dict[str, tuple[str, list[str]]]) -> dict[str, DataFrame]:
+        """Write ``df`` once, split by the values of ``column``, and publish each part as a table.
+
+        ``tables`` maps a value of ``column`` to (table name, columns kept in
+        that table). The data is written in one pass, partitioned by
+        ``column``; each table points at its partition folder, and a value with
+        no rows gives an empty table. Returns the tables by name.
+        """
+        existing = {name: self._replaceable(name) for name, _ in tables.values()}
+        path = self.fresh_path("+".join(name for name, _ in tables.values()))
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        for value, (name, columns) in tables.items():
+            schema = df.select(*columns).schema
+            self._point(name, f"{path}/{column}={value}", existing[name], schema)
+        return {name: self.spark.table(name) for name, _ in tables.values()}
+
+    def _replaceable(self, name: str):
+        if not self.spark.catalog.tableExists(name):
+            return None
+        existing = self.spark.catalog.getTable(name)
+        if existing.tableType != "EXTERNAL":
+            raise RuntimeError(
+                f"{name} exists as a {existing.tableType.lower()} table or view; choose another name"
+            )
+        return existing
+
+    def _point(self, name: str, path: str, existing, schema=None) -> None:
         if existing is not None:
             self.spark.sql(f"DROP TABLE `{name}`")  # external: metadata only
-        self.spark.catalog.createTable(name, path=path, source="parquet")
-        return self.spark.table(name)
+        if schema is None:
+            self.spark.catalog.createTable(name, path=path, source="parquet")
+        else:
+            self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append ``df`` to the current version of table ``name``, binding columns by position.

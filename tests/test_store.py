@@ -40,3 +40,14 @@ def test_append_binds_by_position_and_casts(spark):
     out = store.append("t_append", extra)
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "b")]
     assert out.schema["id"].dataType.simpleString() == "bigint"
+
+
+def test_replace_split_writes_once_and_allows_empty_parts(spark):
+    from pyspark.sql import functions as F
+
+    store = TableStore(spark, root=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    df = spark.range(6).withColumn("side", F.when(F.col("id") < 4, "left").otherwise("right"))
+    out = store.replace_split(df, "side", {"left": ("t_left", ["id"]), "right": ("t_right", ["id"]), "none": ("t_none", ["id"])})
+    assert sorted(r["id"] for r in out["t_left"].collect()) == [0, 1, 2, 3]
+    assert out["t_right"].count() == 2 and out["t_none"].count() == 0
+    assert out["t_left"].columns == ["id"]
