@@ -131,3 +131,13 @@ def test_all_reports_share_one_consolidation(spark):
     direct = atm.atm_cardholder_activity(spark, base)
     shared = reports["cardholder_activity"]
     assert shared.exceptAll(direct).count() == 0 and direct.exceptAll(shared).count() == 0
+
+
+def test_calendar_custom_bounds_and_holidays(spark):
+    cal = calendar_dimension(spark, dt.date(2020, 2, 27), dt.date(2020, 3, 2), ("02-29",))
+    rows = cal.orderBy("date").collect()
+    assert [r["date"].day for r in rows] == [27, 28, 29, 1, 2]
+    assert [r["is_holiday"] for r in rows] == [0, 0, 1, 0, 0]
+    assert [r["day_name"] for r in rows] == ["Thursday", "Friday", "Saturday", "Sunday", "Monday"]
+    assert rows[3]["week_of_year"] == rows[2]["week_of_year"] + 1  # Sunday starts a week
+    assert cal.columns == ["date", "year", "month_name", "month", "quarter", "week_of_year", "day_of_week", "day_name", "is_holiday"]
