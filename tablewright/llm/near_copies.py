@@ -216,6 +216,16 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """Keep one row of each near-duplicate group, that with the smallest doc_id; all columns stay.
+
+    Rows with a null doc_id stay, and of rows with the same doc_id one does.
+    """
+    winners = near_copy_components(docs).filter("kept and doc_id is not null").select("doc_id")
+    named = docs.join(winners, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.filter("doc_id is null"))
+
+
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: doc_id, n_shingles, component_id, kept."""
     return near_copy_components(read_table(spark, base_dir, "documents").select("doc_id", "text"))

@@ -47,8 +47,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in text order, and the position of each text's first word with the end last."""
+def word_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-cased bytes of all texts, where words start and end in them, and each text's first word."""
     data, offsets = text_bytes(texts)
     gap = _SEPARATOR[data]
     # A word starts where a text starts or a separator stands before, and ends likewise.
@@ -60,7 +60,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     after[:-1] = gap
     starts = np.flatnonzero((before | edge) & ~after)
     ends = np.flatnonzero((after | edge) & ~before)
-    return positional_hashes(_LOWER[data], starts, ends), np.searchsorted(starts, offsets)
+    return _LOWER[data], starts, ends, np.searchsorted(starts, offsets)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in text order, and the position of each text's first word with the end last."""
+    data, starts, ends, first = word_bounds(texts)
+    return positional_hashes(data, starts, ends), first
 
 
 def positional_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
