@@ -40,6 +40,9 @@ MATCHES = 43
 #: Members of a posting list or cluster that one comparison takes at most, from each of two sides.
 BLOCK = 512
 
+#: Hash values that stand for the clustered documents when texts are fetched.
+FILTER_SLOTS = 1 << 20
+
 _RANDOM = np.random.default_rng(7919)
 _MASKS = _RANDOM.integers(0, 2**63, COORDINATES, dtype=np.uint64)
 _FACTORS = _RANDOM.integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -168,6 +171,17 @@ def similar_enough(texts: pa.Array) -> np.ndarray:
     return (100 * shared >= SIMILARITY * union) & (shared > 0)
 
 
+def likely(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` may be among ``keys``: drops most others before a join has to move them.
+
+    Keys are reduced to :data:`FILTER_SLOTS` hash values at most, so the broadcast stays small
+    however many keys there are; the join that follows decides exactly.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(FILTER_SLOTS)).alias("slot")
+    slots = F.broadcast(keys.select(slot).distinct())
+    return rows.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot")
+
+
 def clusters(sets: DataFrame) -> DataFrame:
     """Clusters (node, component) of sets (node, signature) whose signatures collide often enough."""
     postings = sets.select("node", F.explode("signature").alias("posting"))
@@ -203,7 +217,7 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     clustered = clusters(sets.select("node", "signature"))
     sizes = clustered.groupBy("component").agg(F.count("*").alias("n"))
     members = in_blocks(clustered.join(sizes, "component"), "component", F.col("n"), "node")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    texts = likely(docs.select(F.col("doc_id").cast("long").alias("node"), "text"), clustered, "node")
     links = linked_in_blocks(members.join(texts, "node"), "text", similar_enough)
     components = connected_components(links)
     named = sets.select("set_id", "node").join(components, "node", "left")
