@@ -5,7 +5,8 @@ pieces need no packing. All other pieces are dealt to partitions, and each parti
 own by best-fit decreasing. Dual-feasible functions give a lower bound on the number of
 sequences that the partition's pieces need. A partition that meets its bound is certified and
 final. The others keep their full sequences and exchange the pieces of the rest: these are dealt
-anew, over fewer partitions, and packed again, until all is certified or nothing is gained.
+anew, over half as many partitions for their number, and packed again, until all is certified or
+nothing is gained.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from tablewright.sources.tables import read_table
 CAPACITY = 2048
 #: Token that ends each document.
 END_ID = 0
-#: Pieces that one task packs at most, about.
+#: Pieces that one task packs, about; the number doubles with each exchange.
 PIECES_PER_PARTITION = 32_768
 #: Most times that pieces are exchanged.
 ROUNDS = 4
@@ -151,7 +152,7 @@ def pack_pieces(
         parts, before = packed.agg(F.countDistinct(F.shiftright("sequence_id", 32)), sequences).first()
         if parts < 2:
             break
-        again = _pack(packed, turn, capacity, pieces_per_partition)
+        again = _pack(packed, turn, capacity, pieces_per_partition << turn)
         if again.agg(sequences).first()[0] >= before:
             break
         packed = again
