@@ -7,18 +7,23 @@ from pyspark.sql import functions as F
 
 
 def minute_boundaries(start: Column, end: Column) -> Column:
-    """Whole minute boundaries crossed from ``start`` to ``end`` (an int).
+    """Whole minute boundaries crossed from ``start`` to ``end`` (an int, NULL where it does not fit).
 
     Both sides are truncated to the minute before subtracting, so 10:00:59 to
     10:01:01 is 1 and 23:59:30 to 00:06:10 next day is 7. Negative when ``end``
     precedes ``start``; NULL when either side is NULL.
     """
-    days = F.datediff(end.cast("date"), start.cast("date"))
+    days = F.datediff(end.cast("date"), start.cast("date")).cast("bigint")
     return (
         days * 1440
         + (F.hour(end) - F.hour(start)) * 60
         + (F.minute(end) - F.minute(start))
-    ).cast("int")
+    ).try_cast("int")
+
+
+def week_start(d: Column) -> Column:
+    """The Sunday on or before ``d``; a week that spans New Year stays whole."""
+    return F.date_sub(d, F.dayofweek(d) - 1)
 
 
 def sunday_week_of_year(d: Column) -> Column:

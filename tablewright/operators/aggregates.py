@@ -22,38 +22,13 @@ def frequency_ranks(df: DataFrame, column: str, exclude: list[str] | None = None
     return counts.select("value", "occurrences", rank.cast("int").alias("frequency_rank"))
 
 
-def with_running_total(
-    df: DataFrame, value: Column, partition: list[str], order: str, name: str
-) -> DataFrame:
-    """Add column ``name``: the cumulative sum of ``value`` per partition up to each ``order`` value.
-
-    Same result as :func:`running_total`, planned so that no window holds more
-    than one row per (partition, order) value: values are first summed per
-    (partition, order) - partial aggregation collapses repeated rows - the
-    window runs over those daily sums, and the totals are joined back on the
-    same keys. Rows with equal order values share a total; NULL values add
-    nothing; the total is NULL until the first non-NULL value.
-    """
-    keys = partition + [order]
-    sums = df.groupBy(*keys).agg(F.sum(value).alias("_step"))
-    frame = (
-        Window.partitionBy(*partition)
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = sums.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.sum("_step").over(frame).alias(name)
-    )
-    same_key = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
-    return df.join(totals, same_key).select(*df.columns, name)
-
-
 def running_total(value: Column, partition: list[str], order: str) -> Column:
     """Cumulative sum per partition up to and including the current ``order`` value.
 
     Uses the SQL default frame (RANGE ... CURRENT ROW), so rows with equal order
     values share a total. NULL values add nothing, and the total stays NULL
-    until the first non-NULL value.
+    until the first non-NULL value. One task sorts one partition's rows, so partition by a key
+    whose series stays short (a location has one row or so a day), not by one that grows with the data.
     """
     frame = (
         Window.partitionBy(*partition)

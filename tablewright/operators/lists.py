@@ -14,14 +14,14 @@ def explode_list(df: DataFrame, keep: list[str], values: Column, name: str) -> D
 def explode_pairs(
     df: DataFrame, keep: list[str], values: Column, sep: str, names: tuple[str, str]
 ) -> DataFrame:
-    """One row per element of ``values``, split at the first ``sep`` into two columns."""
+    """One row per element of ``values``, split at the first ``sep`` into two columns (the second NULL without ``sep``)."""
     item = F.explode(values).alias("_item")
     rows = df.select(*keep, item)
     parts = F.split(F.col("_item"), _literal_pattern(sep), 2)
     return rows.select(
         *keep,
         parts.getItem(0).alias(names[0]),
-        parts.getItem(1).alias(names[1]),
+        F.get(parts, 1).alias(names[1]),
     )
 
 

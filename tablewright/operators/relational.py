@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-from collections import OrderedDict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that :func:`dimension` will ship to every task.
-DEFAULT_BROADCAST_ROWS = 100_000
-# Size verdicts already established in this process, keyed by plan and input files.
-_SMALL_LOOKUPS: OrderedDict[tuple, bool] = OrderedDict()
-_SMALL_LOOKUPS_LIMIT = 256
-
 
 def distinct_rows(*frames: DataFrame) -> DataFrame:
     """Stack frames by position and keep one copy of each fully identical row.
@@ -43,39 +36,15 @@ def copies_once(df: DataFrame, key: list[str], columns: list[str] | None = None)
     return df.select(*keep).distinct()
 
 
-def latest_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """For each key, the row that is largest by ``order`` (then by the remaining columns).
+def latest_by_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """For each key, the row with the largest ``order``, whose rows of one key and order are identical.
 
-    Runs as a hash aggregate of ``max(struct(order..., rest...))``: partial
-    aggregation keeps one row per key per task before the shuffle, so a key
-    repeated many times costs no more than one row in the exchange. NULL order
-    values count as the lowest.
-    """
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_latest")
-    return df.groupBy(*keys).agg(packed).select(
-        *keys, *[F.col(f"_latest.{c}").alias(c) for c in order + rest]
-    ).select(*df.columns)
-
-
-def dimension(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast only when it is proven small.
-
-    Counting at most ``max_rows + 1`` rows is a cheap bounded check. Above the
-    bound the lookup is returned unmarked and Spark picks a shuffle join (with
-    adaptive execution free to switch once it sees runtime sizes). The verdict
-    is remembered for the same plan over the same input files, so a lookup
-    shared by several jobs is counted once; a rewritten table has new files and
-    is counted again.
+    Every other column is its own ``max_by``. With fixed-width columns that is a hash aggregate:
+    nothing is sorted, and each task passes on one row per key. ``order`` must not be NULL.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    small = _SMALL_LOOKUPS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SMALL_LOOKUPS[key] = small
-        while len(_SMALL_LOOKUPS) > _SMALL_LOOKUPS_LIMIT:
-            _SMALL_LOOKUPS.popitem(last=False)
-    return F.broadcast(df) if small else df
+    rest = [c for c in df.columns if c not in keys and c != order]
+    picked = df.groupBy(*keys).agg(F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in rest])
+    return picked.select(*df.columns)
 
 
 def join_prefixed(

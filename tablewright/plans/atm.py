@@ -109,7 +109,7 @@ parsed AS (
 ),
 timed AS (
     SELECT *,
-        CAST((epoch(date_trunc('minute', e_ts)) - epoch(date_trunc('minute', s_ts))) // 60 AS INTEGER) AS duration_minutes,
+        TRY_CAST((epoch(date_trunc('minute', e_ts)) - epoch(date_trunc('minute', s_ts))) // 60 AS INTEGER) AS duration_minutes,
         CAST(hour(s_ts) AS TINYINT) AS start_hour
     FROM parsed
 ),
@@ -516,10 +516,12 @@ def distinct_cardholders_approx(valid: DataFrame, lg_config_k: int = 14) -> Data
     Uses DataSketches HLL sketches: a sketch stays a short list while a
     machine has few cardholders and is bounded by ``2^lg_config_k`` registers
     however hot the machine is, so partial aggregation per task is cheap.
-    ``lg_config_k`` = 14 gives about 0.8% relative error.
+    ``lg_config_k`` = 14 gives about 0.8% relative error. Sketches skip empty
+    text, so every id gets a prefix: an empty id counts as one cardholder.
     """
+    cardholder = F.concat(F.lit("#"), "cardholder_id")
     return valid.groupBy("atm_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("cardholder_id", lg_config_k)).alias("cardholders_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(cardholder, lg_config_k)).alias("cardholders_estimate"),
         F.count("*").alias("transactions"),
     )
 

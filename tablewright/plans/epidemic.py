@@ -15,14 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import sunday_week_of_year
-
-from tablewright.functions.numeric import percent, ratio, truncating_div
-from tablewright.functions.text import SIGNED_INTEGER_PATTERN, digits_text, integer_text
-from tablewright.operators.aggregates import with_running_total
+from tablewright.functions.dates import week_start
+from tablewright.functions.numeric import percent, truncating_div
+from tablewright.functions.text import DIGITS_PATTERN, SIGNED_INTEGER_PATTERN, digits_text, integer_text
+from tablewright.operators.aggregates import running_total
 from tablewright.operators.relational import join_prefixed
 from tablewright.sources.store import TableStore, publish_view
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, table_in_sql
 
 SERIES_ORDER = ["location", "date"]
 
@@ -227,17 +226,23 @@ FROM ({_DAILY_SUMS_SQL.format(keys='date')}) ORDER BY date
 """
 
 
-def global_daily_ratio(cases: DataFrame) -> DataFrame:
-    """Daily country sums with the plain deaths-to-cases ratio (not x 100), unordered."""
-    return _daily_sums(cases, ["date"]).withColumn("death_ratio", ratio(F.col("deaths"), F.col("cases")))
+GLOBAL_DAILY_VIEW_NAME = "epi_global_daily_view"
 
 
-GLOBAL_DAILY_VIEW_NAME = "epi_global_daily_view"
+def global_daily_view_sql(base_dir: str) -> str:
+    """Spark SQL of the daily country sums with the plain deaths-to-cases ratio (not x 100), unordered."""
+    return f"""
+        SELECT date, cases, deaths, try_divide(deaths, cases) AS death_ratio
+        FROM (SELECT date, sum(new_cases) AS cases,
+                     sum(CASE WHEN new_deaths RLIKE r'{SIGNED_INTEGER_PATTERN}'
+                              THEN TRY_CAST(new_deaths AS BIGINT) END) AS deaths
+              FROM {table_in_sql(base_dir, "epi_cases")}
+              WHERE continent IS NOT NULL GROUP BY date)"""
 
 
 def epi_global_daily_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the daily global ratio as a view re-evaluated on every read."""
-    return publish_view(global_daily_ratio(_cases(spark, base_dir)), GLOBAL_DAILY_VIEW_NAME)
+    """Publish the daily global ratio as a view of this session, re-evaluated on every read."""
+    return publish_view(spark, GLOBAL_DAILY_VIEW_NAME, global_daily_view_sql(base_dir))
 
 
 GLOBAL_DAILY_RATIO_SQL = f"""
@@ -326,14 +331,11 @@ def vaccination_running(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Country vaccination rows with the running total per location up to each date.
 
     Rows of one date share the total; NULL values add nothing; the total is
-    NULL until the first readable value. Values are summed per (location,
-    date) before the window, so the window sorts at most one row per day of a
-    location however many rows repeat a day.
+    NULL until the first readable value. One window over each location's days,
+    which stay few: more data brings more locations, not longer series.
     """
-    rows = _country_vaccinations(cases, vaccinations)
-    return with_running_total(
-        rows, digits_text("new_vaccinations"), ["location"], "date", "running_vaccinations"
-    )
+    total = running_total(digits_text("new_vaccinations"), ["location"], "date")
+    return _country_vaccinations(cases, vaccinations).withColumn("running_vaccinations", total)
 
 
 def vaccination_coverage(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -394,14 +396,56 @@ FROM ({_RUNNING_SQL})
 VACCINATION_VIEW_NAME = "epi_vaccination_running"
 
 
+def vaccination_view_sql(base_dir: str) -> str:
+    """Spark SQL of the countries' running vaccination totals, as :func:`vaccination_running` has them."""
+    return f"""
+        SELECT c.continent, location, date, c.population, v.new_vaccinations,
+               sum(CASE WHEN v.new_vaccinations RLIKE r'{DIGITS_PATTERN}'
+                        THEN TRY_CAST(v.new_vaccinations AS BIGINT) END)
+                   OVER (PARTITION BY location ORDER BY date) AS running_vaccinations
+        FROM {table_in_sql(base_dir, "epi_cases")} c
+        JOIN {table_in_sql(base_dir, "epi_vaccinations")} v USING (location, date)
+        WHERE c.continent IS NOT NULL"""
+
+
 def epi_vaccination_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish country running vaccination totals as a view, replacing any earlier one."""
-    return publish_view(
-        vaccination_running(_cases(spark, base_dir), _vaccinations(spark, base_dir)),
-        VACCINATION_VIEW_NAME,
+    """Publish country running vaccination totals as a view of this session, replacing any earlier one."""
+    return publish_view(spark, VACCINATION_VIEW_NAME, vaccination_view_sql(base_dir))
+
+
+# --------------------------------------------------------------- shared dashboard
+
+SHARED_DAILY_VIEW_NAME = "epi_shared_global_daily"
+SHARED_VACCINATION_VIEW_NAME = "epi_shared_vaccination_running"
+
+
+def worldwide_by_day(daily: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Each date of ``daily`` beside that day's vaccinations in all countries, and their running total.
+
+    Countries are summed per date first, so the running total sorts one row per date.
+    """
+    per_day = vaccinations.groupBy("date").agg(F.sum(digits_text("new_vaccinations")).alias("new_vaccinations"))
+    return daily.join(per_day, "date", "left").select(
+        *daily.columns,
+        "new_vaccinations",
+        running_total(F.col("new_vaccinations"), [], "date").alias("running_vaccinations"),
     )
 
 
+def epi_shared_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store both epidemic views in the catalog, for every session, and report worldwide days from them."""
+    daily = publish_view(spark, SHARED_DAILY_VIEW_NAME, global_daily_view_sql(base_dir), stored=True)
+    running = publish_view(spark, SHARED_VACCINATION_VIEW_NAME, vaccination_view_sql(base_dir), stored=True)
+    return worldwide_by_day(daily, running)
+
+
+SHARED_DASHBOARD_SQL = f"""
+SELECT d.*, v.new_vaccinations, CAST(sum(v.new_vaccinations) OVER (ORDER BY d.date) AS BIGINT) AS running_vaccinations
+FROM ({GLOBAL_DAILY_RATIO_SQL}) d LEFT JOIN (
+    SELECT date, CAST(sum({_VACCS.format(c='new_vaccinations')}) AS BIGINT) AS new_vaccinations
+    FROM ({VACCINATION_RUNNING_SQL}) GROUP BY date) v ON d.date = v.date
+"""
+
 # ------------------------------------------------------------------ latest status
 
 
@@ -409,8 +453,8 @@ def latest_country_status(cases: DataFrame) -> DataFrame:
     """Each country's row from its latest date, with case and death rates.
 
     Ties on the latest date go to the largest total_cases (NULL lowest). One
-    hash aggregate of ``max(struct(...))`` picks the row, so no location's rows
-    are ever sorted or gathered in one place.
+    aggregate of ``max(struct(...))`` picks the row, and each task passes on one
+    row per location.
     """
     latest = countries(cases).groupBy("location").agg(
         F.max(F.struct("date", "total_cases", "population", "total_deaths")).alias("_r")
@@ -502,24 +546,19 @@ UNION ALL SELECT location, date, 'missing_population', count(*) FROM flagged WHE
 
 
 def weekly_country_totals(cases: DataFrame) -> DataFrame:
-    """Per country and Sunday-start week: new cases and deaths, and the change from the previous week.
+    """Per country and week from Sunday: new cases and deaths, and the change from the previous week.
 
-    Weeks are (year, week_of_year) of the report date, with 1 January always
-    in week 1. The change compares with the country's previous reported week
-    (NULL for its first week). Rows are summed per week first, so the window
-    sorts at most one row per week of a country.
+    A week is named by its Sunday, so the one that spans New Year stays whole. The change compares
+    with the country's previous reported week (NULL for its first week). Rows are summed per week
+    first, so the window sorts at most one row per week of a country.
     """
-    day = F.col("date").cast("date")
-    weekly = countries(cases).groupBy(
-        "location",
-        F.year(day).cast("smallint").alias("year"),
-        sunday_week_of_year(day).cast("smallint").alias("week_of_year"),
-    ).agg(F.sum("new_cases").alias("cases"), F.sum(deaths("new_deaths")).alias("deaths"))
-    previous = Window.partitionBy("location").orderBy("year", "week_of_year")
+    weekly = countries(cases).groupBy("location", week_start(F.col("date").cast("date")).alias("week_start")).agg(
+        F.sum("new_cases").alias("cases"), F.sum(deaths("new_deaths")).alias("deaths")
+    )
+    previous = Window.partitionBy("location").orderBy("week_start")
     return weekly.select(
         "location",
-        "year",
-        "week_of_year",
+        "week_start",
         "cases",
         "deaths",
         (F.col("cases") - F.lag("cases").over(previous)).alias("cases_change"),
@@ -533,14 +572,13 @@ def epi_weekly_country_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 WEEKLY_COUNTRY_TOTALS_SQL = f"""
 WITH weekly AS (
-    SELECT location, CAST(year(date) AS SMALLINT) AS year,
-           CAST((dayofyear(date) + dayofweek(date_trunc('year', date)) - 1) // 7 + 1 AS SMALLINT) AS week_of_year,
+    SELECT location, CAST(date AS DATE) - CAST(dayofweek(date) AS INTEGER) AS week_start,
            sum(new_cases) AS cases, CAST(sum({_DEATHS.format(c='new_deaths')}) AS BIGINT) AS deaths
-    FROM epi_cases WHERE continent IS NOT NULL GROUP BY 1, 2, 3
+    FROM epi_cases WHERE continent IS NOT NULL GROUP BY 1, 2
 )
-SELECT location, year, week_of_year, cases, deaths,
+SELECT location, week_start, cases, deaths,
        cases - lag(cases) OVER w AS cases_change, deaths - lag(deaths) OVER w AS deaths_change
-FROM weekly WINDOW w AS (PARTITION BY location ORDER BY year, week_of_year)
+FROM weekly WINDOW w AS (PARTITION BY location ORDER BY week_start)
 """
 
 

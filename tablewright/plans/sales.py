@@ -3,8 +3,8 @@
 Order headers may arrive again with a higher ``revision_number``; every job
 works on the *current* orders, the highest revision of each order. Lines can be
 repeated as identical copies and are kept once per ``sales_order_detail_id``.
-Territories, ship methods and products are small lookups and are broadcast
-after a bounded size check; headers and lines grow with the data and are
+Territories, ship methods and products are small lookups, which Spark broadcasts
+by its own size estimate; headers and lines grow with the data and are
 joined with shuffles (pre-aggregated first where the report allows).
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.relational import copies_once, dimension, latest_by_key, top_k
+from tablewright.operators.relational import copies_once, latest_by_key, top_k
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import read_table
 
@@ -45,13 +45,12 @@ def current_orders(headers: DataFrame, columns: list[str] | None = None) -> Data
 
     Rows of one (order, revision) are identical copies, so keeping only the
     columns a report needs before picking the revision gives the same rows and
-    keeps the other columns out of the shuffle (the pick packs the kept
-    columns into one aggregated value, which the optimizer cannot prune).
+    keeps the other columns out of the shuffle.
     """
     if columns is not None:
         keep = ["sales_order_id", "revision_number"] + [c for c in columns if c not in ("sales_order_id", "revision_number")]
         headers = headers.select(*keep)
-    return latest_by_key(headers, ["sales_order_id"], ["revision_number"])
+    return latest_by_key(headers, ["sales_order_id"], "revision_number")
 
 
 def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -84,8 +83,8 @@ def order_fulfilment(
         "status", "online_order_flag", "territory_id", "ship_method_id", *extra,
     ]
     orders = current_orders(headers, needed)
-    terr = dimension(territories.select("territory_id", F.col("name").alias("territory"), F.col("group_name").alias("continent")))
-    ship = dimension(ship_methods.select("ship_method_id", F.col("name").alias("shipping_company")))
+    terr = territories.select("territory_id", F.col("name").alias("territory"), F.col("group_name").alias("continent"))
+    ship = ship_methods.select("ship_method_id", F.col("name").alias("shipping_company"))
     joined = orders.join(terr, "territory_id").join(ship, "ship_method_id")
     order_date = F.col("order_date").cast("date")
     due_date = F.col("due_date").cast("date")
@@ -155,10 +154,8 @@ def line_details(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     Lines of unknown products, or of products without a subcategory, drop out.
     """
-    prod = dimension(
-        products.where(F.col("subcategory_id").isNotNull()).select(
-            "product_id", F.col("name").alias("product_name"), "category", "subcategory"
-        )
+    prod = products.where(F.col("subcategory_id").isNotNull()).select(
+        "product_id", F.col("name").alias("product_name"), "category", "subcategory"
     )
     kept = ["sales_order_id", "product_id", "order_qty", "unit_price", "unit_price_discount", "line_total"]
     return distinct_lines(lines, kept).join(prod, "product_id").select(
@@ -194,7 +191,7 @@ WHERE p.subcategory_id IS NOT NULL
 def customer_territories(headers: DataFrame, territories: DataFrame) -> DataFrame:
     """Distinct (customer, territory) pairs of current orders, with the territory name."""
     pairs = current_orders(headers, ["customer_id", "territory_id"]).select("customer_id", "territory_id").distinct()
-    terr = dimension(territories.select("territory_id", F.col("name").alias("territory")))
+    terr = territories.select("territory_id", F.col("name").alias("territory"))
     return pairs.join(terr, "territory_id").select("customer_id", "territory_id", "territory")
 
 
@@ -250,7 +247,7 @@ def monthly_territory_revenue(lines: DataFrame, headers: DataFrame, territories:
         F.sum("order_qty").alias("quantity"), F.sum("line_total").alias("revenue")
     )
     orders = current_orders(headers, ["order_date", "territory_id"]).select("sales_order_id", "order_date", "territory_id")
-    terr = dimension(territories.select("territory_id", "group_name"))
+    terr = territories.select("territory_id", "group_name")
     joined = per_order.join(orders, "sales_order_id").join(terr, "territory_id")
     return joined.groupBy(
         F.year("order_date").alias("year"), F.month("order_date").alias("month"), "group_name"
@@ -330,22 +327,21 @@ FROM ({ORDER_FULFILMENT_SQL}) GROUP BY shipping_company
 # -------------------------------------------------------------------- top products
 
 
-def top_products(details: DataFrame, k: int = 10) -> DataFrame:
+def top_products(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest revenue; ties go to the smaller product_id.
 
-    Revenue is summed per product with partial aggregation, then a top-k keeps
-    ``k`` rows per task; only those reach the final ranking.
+    Revenue is summed by product_id alone, which needs no sort, and a top-k keeps ``k`` rows per
+    task; only the winners get their names.
     """
-    revenue = details.groupBy("product_id").agg(
-        F.first("product_name").alias("product_name"), F.sum("sales").alias("revenue")
-    )
+    revenue = line_details(lines, products).groupBy("product_id").agg(F.sum("sales").alias("revenue"))
     top = top_k(revenue, k, [F.desc("revenue"), F.asc("product_id")])
+    named = top.join(products.select("product_id", F.col("name").alias("product_name")), "product_id")
     rank = F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc("product_id")))
-    return top.select(rank.cast("int").alias("rank"), "product_id", "product_name", "revenue")
+    return named.select(rank.cast("int").alias("rank"), "product_id", "product_name", "revenue")
 
 
 def sales_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_products(sales_line_details(spark, base_dir))
+    return top_products(read_table(spark, base_dir, "order_lines"), read_table(spark, base_dir, "products"))
 
 
 TOP_PRODUCTS_SQL = f"""
@@ -375,8 +371,8 @@ def referential_audit(
     and an unknown product. A record with two problems gives two rows.
     """
     orders = current_orders(headers, ["territory_id", "ship_method_id", "status"])
-    terr = dimension(territories.select(F.col("territory_id").alias("_tid"), F.lit(True).alias("_t_ok")))
-    ship = dimension(ship_methods.select(F.col("ship_method_id").alias("_sid"), F.lit(True).alias("_s_ok")))
+    terr = territories.select(F.col("territory_id").alias("_tid"), F.lit(True).alias("_t_ok"))
+    ship = ship_methods.select(F.col("ship_method_id").alias("_sid"), F.lit(True).alias("_s_ok"))
     checked = orders.join(terr, orders["territory_id"] == terr["_tid"], "left").join(
         ship, orders["ship_method_id"] == ship["_sid"], "left"
     )
@@ -394,7 +390,7 @@ def referential_audit(
     )
 
     known_orders = headers.select(F.col("sales_order_id").alias("_oid")).distinct().withColumn("_o_ok", F.lit(True))
-    prod = dimension(products.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_p_ok")))
+    prod = products.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_p_ok"))
     dl = distinct_lines(lines, ["sales_order_id", "product_id"])
     line_checked = dl.join(known_orders, dl["sales_order_id"] == known_orders["_oid"], "left").join(
         prod, dl["product_id"] == prod["_pid"], "left"

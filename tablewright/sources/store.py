@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
@@ -52,6 +53,10 @@ def new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _quoted(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 class TableStore:
     """Publishes DataFrames as versioned Parquet tables under ``root``."""
 
@@ -66,11 +71,30 @@ class TableStore:
         """A new, unused folder for one version of ``name``."""
         return f"{self.location(name)}/{new_version()}"
 
+    def newest(self, name: str) -> DataFrame | None:
+        """The newest complete version of table ``name`` under this root, or None before the first.
+
+        Found in the folder itself, so it does not depend on what this session's catalog knows.
+        """
+        context = self.spark.sparkContext
+        hadoop = context._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(self.location(name))
+        files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return None
+        versions = {status.getPath().getName() for status in files.listStatus(folder)}
+        for version in sorted(versions, reverse=True):
+            path = f"{self.location(name)}/{version}"
+            if files.exists(hadoop.Path(f"{path}/_SUCCESS")):
+                return self.spark.read.parquet(path)
+        return None
+
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new version of table ``name`` and return the table.
 
         The write goes to a folder no earlier run used; the catalog entry is an
-        external table, so dropping the old entry leaves its files untouched.
+        external table that is pointed at the new folder in one step, so readers
+        always find it; only a table whose columns change is created anew.
         An existing managed table or view of that name is never dropped: the
         call fails instead, because dropping it would delete data this store
         did not write.
@@ -78,7 +102,7 @@ class TableStore:
         existing = self._replaceable(name)
         path = self.fresh_path(name)
         df.write.mode("errorifexists").parquet(path)
-        self._point(name, path, existing)
+        self._point(name, path, existing, df.schema)
         return self.spark.table(name)
 
     def replace_split(self, df: DataFrame, column: str, tables: dict[str, tuple[str, list[str]]]) -> dict[str, DataFrame]:
@@ -107,13 +131,15 @@ class TableStore:
             )
         return existing
 
-    def _point(self, name: str, path: str, existing, schema=None) -> None:
+    def _point(self, name: str, path: str, existing, schema: StructType) -> None:
+        columns = [(f.name, f.dataType) for f in schema]
+        if existing is not None and [(f.name, f.dataType) for f in self.spark.table(name).schema] == columns:
+            self.spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{_quoted(path)}'")
+            self.spark.catalog.refreshTable(name)
+            return
         if existing is not None:
             self.spark.sql(f"DROP TABLE `{name}`")  # external: metadata only
-        if schema is None:
-            self.spark.catalog.createTable(name, path=path, source="parquet")
-        else:
-            self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+        self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append ``df`` to the current version of table ``name``, binding columns by position.
@@ -133,7 +159,15 @@ class TableStore:
         return self.spark.table(name)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a view re-evaluated on every read, replacing any view of that name."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def publish_view(spark: SparkSession, name: str, query: str, stored: bool = False) -> DataFrame:
+    """Publish SQL text ``query`` as view ``name``, replacing any view of that name; returns the view.
+
+    The text is planned again on every read, so a query over paths also sees files that arrive later.
+    The view belongs to this session, or with ``stored`` to the catalog, where every session finds it.
+    """
+    if stored:
+        name = f"`{spark.catalog.currentDatabase()}`.`{name}`"  # not a session's view of that name
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    else:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
+    return spark.table(name)

@@ -34,6 +34,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_in_sql(base_dir: str, name: str) -> str:
+    """Table ``name`` under ``base_dir`` as SQL text names it; its files are listed on every read."""
+    return "parquet.`" + table_path(base_dir, name).replace("`", "``") + "`"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))

@@ -1,33 +1,33 @@
 """Cash-machine feeds read as a stream.
 
-* :func:`consolidate_stream` appends each distinct eight-value row once to the
+* :func:`consolidate_stream` appends each distinct eight-value row once to a
   transactions table, whatever the batching or arrival order.
-* :func:`hourly_counts_stream` maintains transaction counts and amounts per
-  machine and hour; rows arriving late still update their own hour.
-
-Both de-duplicate with streaming state keyed by the eight values. By default
-there is no watermark, because a copy may arrive at any time; the state then
-holds one entry per distinct row, spread over the shuffle partitions. On large
-feeds, run them with the RocksDB state store provider so that state lives on
-local disk instead of the JVM heap. Where copies are known to arrive within a
-bounded time of each other, pass ``copy_horizon`` (for example ``"2 days"``):
-entries then expire once the stream's arrival time has moved that far past
-them, which bounds the state, and a copy arriving later than the horizon is
-kept as a new row.
+* :func:`hourly_counts_stream` also maintains transaction counts and amounts
+  per machine and hour; rows arriving late still update their own hour.
+
+A copy may arrive at any time, so what was seen must never be forgotten. The
+table itself remembers it: copies share their start time, so the table is split
+by start month, and a micro-batch is compared with the months that it touches.
+No streaming state is kept. A micro-batch replayed after a failure finds its
+rows in the table and adds only what is missing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tablewright.plans.atm import CHECKED_TRANSACTIONS_CTE, valid_transactions
-from tablewright.sources.store import TableStore, new_version, work_root
+from tablewright.sources.store import TableStore, publish_view
 from tablewright.sources.tables import FEED_COLUMNS, FEED_SCHEMA
-from tablewright.streaming.sources import read_stream
+from tablewright.streaming.sources import progress_folder_for, stream_table
 from tablewright.streaming.updates import current_values, publish_current, update_log_writer
 
+MONTH = "start_month"
+OTHER_MONTH = "other"
+TRANSACTIONS_SCHEMA = StructType([StructField(c, StringType()) for c in [*FEED_COLUMNS, MONTH]])
+
 HOURLY_KEYS = ["atm_id", "window_start"]
 HOURLY_SCHEMA = StructType(
     [
@@ -41,47 +41,65 @@ HOURLY_SCHEMA = StructType(
 )
 
 
-def distinct_feed_rows(feed_stream: DataFrame, copy_horizon: str | None = None) -> DataFrame:
-    """The eight feed values, each distinct combination emitted once (NULL matches NULL).
+def _start_month() -> Column:
+    """Month of the start text, or one common value for text that names no month of this century."""
+    start = F.col("start_time")
+    return F.when(start.rlike("^20[0-9]{2}-(0[1-9]|1[0-2])-"), F.substring(start, 1, 7)).otherwise(OTHER_MONTH)
+
+
+def create_transactions(spark: SparkSession, table_path: str) -> None:
+    """Make the table at ``table_path`` readable before its first rows arrive; an existing one stays."""
+    empty = spark.createDataFrame([], StructType(TRANSACTIONS_SCHEMA.fields[:-1]))
+    empty.write.mode("ignore").parquet(f"{table_path}/{MONTH}={OTHER_MONTH}")
+
+
+def read_transactions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The streamed transactions: the eight feed values and the start month that splits the table."""
+    return spark.read.schema(TRANSACTIONS_SCHEMA).parquet(table_path)
 
-    With ``copy_horizon`` the de-duplication remembers a row only for that
-    long after it arrived (micro-batch time), bounding the state.
+
+def append_new_rows(batch: DataFrame, table_path: str) -> DataFrame:
+    """Append the feed rows of ``batch`` that the table lacks (NULL matches NULL).
+
+    Returns the table's rows of the months that the batch touches, the new ones included.
     """
-    rows = feed_stream.select(*FEED_COLUMNS)
-    if copy_horizon is None:
-        return rows.dropDuplicates(FEED_COLUMNS)
-    arrived = rows.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", copy_horizon)
-    return arrived.dropDuplicatesWithinWatermark(FEED_COLUMNS).drop("_arrived")
+    spark = batch.sparkSession
+    rows = batch.select(*FEED_COLUMNS).distinct().withColumn(MONTH, _start_month()).persist()
+    try:
+        # months of one century at most
+        months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
+        known = read_transactions(spark, table_path).where(F.col(MONTH).isin(months))
+        same = [rows[c].eqNullSafe(known[c]) for c in [MONTH, *FEED_COLUMNS]]
+        new = rows.join(known, same, "left_anti")
+        # one file or so a month, several for a month with very many rows
+        new.hint("rebalance", F.col(MONTH)).write.mode("append").partitionBy(MONTH).parquet(table_path)
+    finally:
+        rows.unpersist()
+    return read_transactions(spark, table_path).where(F.col(MONTH).isin(months))
 
 
 def consolidate_stream(
-    feed_stream: DataFrame,
-    output_path: str,
-    checkpoint_path: str,
-    available_now: bool = True,
-    copy_horizon: str | None = None,
+    feed_stream: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
 ):
-    """Start appending distinct feed rows to the Parquet table at ``output_path``.
+    """Start appending distinct feed rows to the Parquet table at ``table_path``.
 
     Returns the started query. With ``available_now`` the query processes what
     is there and stops; otherwise it keeps running. Restarting with the same
-    checkpoint resumes without repeating rows.
+    checkpoint resumes without repeating rows. One query at a time may write a table.
     """
-    writer = (
-        distinct_feed_rows(feed_stream, copy_horizon)
-        .writeStream.format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-    )
+    create_transactions(feed_stream.sparkSession, table_path)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_new_rows(batch, table_path)
+
+    writer = feed_stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def hourly_counts(feed_stream: DataFrame) -> DataFrame:
-    """Streaming aggregate of valid, distinct transactions per (machine, start hour)."""
-    valid = valid_transactions(distinct_feed_rows(feed_stream))
-    hours = valid.groupBy("atm_id", F.window("start_ts", "1 hour").alias("w")).agg(
+def hourly_counts(transactions: DataFrame) -> DataFrame:
+    """Valid transactions per (machine, start hour), from distinct feed rows."""
+    hours = valid_transactions(transactions).groupBy("atm_id", F.window("start_ts", "1 hour").alias("w")).agg(
         F.count("*").alias("transactions"), F.sum("amount_value").alias("total_amount")
     )
     return hours.select(
@@ -94,15 +112,24 @@ def hourly_counts(feed_stream: DataFrame) -> DataFrame:
 
 
 def hourly_counts_stream(
-    feed_stream: DataFrame, log_path: str, checkpoint_path: str, available_now: bool = True
+    feed_stream: DataFrame, table_path: str, log_path: str, checkpoint_path: str, available_now: bool = True
 ):
-    """Start maintaining hourly counts in the update log at ``log_path``; returns the query."""
-    writer = (
-        hourly_counts(feed_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(update_log_writer(log_path))
-        .option("checkpointLocation", checkpoint_path)
-    )
+    """Start maintaining hourly counts in the update log at ``log_path``; returns the query.
+
+    Each micro-batch first joins the transactions table at ``table_path``. The hours that it
+    touches are then counted again from that table, so a replayed batch gives the same counts.
+    """
+    create_transactions(feed_stream.sparkSession, table_path)
+    log = update_log_writer(log_path)
+    hour = F.substring("start_time", 1, 13)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        transactions = append_new_rows(batch, table_path).withColumn("_hour", hour)
+        touched = batch.select(F.col("atm_id").alias("_atm"), hour.alias("_touched")).distinct()
+        same = F.col("atm_id").eqNullSafe(F.col("_atm")) & (F.col("_hour") == F.col("_touched"))
+        log(hourly_counts(transactions.join(touched, same, "left_semi")), batch_id)
+
+    writer = feed_stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -114,27 +141,35 @@ def read_hourly_counts(spark: SparkSession, log_path: str) -> DataFrame:
     )
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
-    return f"{work_root(spark)}/streams/{job}/{new_version()}"
-
+def atm_feed_stream_consolidate(
+    spark: SparkSession, base_dir: str, progress_folder: str | None = None
+) -> DataFrame:
+    """Stream ``atm_feed`` from ``base_dir`` into the stored view ``atm_transactions_streamed``.
 
-def atm_feed_stream_consolidate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream ``atm_feed`` from ``base_dir`` into a fresh transactions table and return it."""
-    run = _run_folder(spark, "atm_transactions")
-    source = read_stream(spark, base_dir, FEED_SCHEMA, glob="atm_feed.parquet")
+    A call with the ``progress_folder`` of an earlier one reads only files that came since.
+    Without it, the job starts from the beginning with an empty table.
+    """
+    run = progress_folder_for(spark, "atm_transactions", progress_folder)
+    source = stream_table(spark, base_dir, "atm_feed", FEED_SCHEMA)
     consolidate_stream(source, f"{run}/table", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/table")
+    table = f"parquet.`{run}/table`"
+    return publish_view(
+        spark, "atm_transactions_streamed", f"SELECT {', '.join(FEED_COLUMNS)} FROM {table}", stored=True
+    )
 
 
-def atm_stream_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream ``atm_feed`` from ``base_dir`` into fresh hourly counts.
+def atm_stream_hourly_counts(
+    spark: SparkSession, base_dir: str, progress_folder: str | None = None
+) -> DataFrame:
+    """Stream ``atm_feed`` from ``base_dir`` into hourly counts.
 
     When the stream has caught up, the current counts are published as the
-    ``atm_hourly_counts`` table, which is returned.
+    ``atm_hourly_counts`` table, which is returned. ``progress_folder`` resumes
+    an earlier call, as in :func:`atm_feed_stream_consolidate`.
     """
-    run = _run_folder(spark, "atm_hourly_counts")
-    source = read_stream(spark, base_dir, FEED_SCHEMA, glob="atm_feed.parquet")
-    hourly_counts_stream(source, f"{run}/log", f"{run}/checkpoint").awaitTermination()
+    run = progress_folder_for(spark, "atm_hourly_counts", progress_folder)
+    source = stream_table(spark, base_dir, "atm_feed", FEED_SCHEMA)
+    hourly_counts_stream(source, f"{run}/table", f"{run}/log", f"{run}/checkpoint").awaitTermination()
     return publish_current(TableStore(spark), "atm_hourly_counts", read_hourly_counts(spark, f"{run}/log"))
 
 

@@ -21,8 +21,8 @@ from pyspark.sql.types import (
 
 from tablewright.functions.numeric import percent
 from tablewright.plans.epidemic import countries, deaths
-from tablewright.sources.store import TableStore, new_version, work_root
-from tablewright.streaming.sources import read_stream
+from tablewright.sources.store import TableStore
+from tablewright.streaming.sources import progress_folder_for, stream_table
 from tablewright.streaming.updates import current_values, publish_current, update_log_writer
 
 CASES_SCHEMA = StructType(
@@ -73,13 +73,16 @@ def read_global_daily(spark: SparkSession, log_path: str) -> DataFrame:
     return current.select("date", "cases", "deaths", percent(F.col("deaths"), F.col("cases")).alias("death_pct"))
 
 
-def epi_stream_global_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream ``epi_cases`` from ``base_dir`` into fresh daily totals.
+def epi_stream_global_daily(
+    spark: SparkSession, base_dir: str, progress_folder: str | None = None
+) -> DataFrame:
+    """Stream ``epi_cases`` from ``base_dir`` into daily totals.
 
     When the stream has caught up, the current totals are published as the
-    ``epi_global_daily_totals`` table, which is returned.
+    ``epi_global_daily_totals`` table, which is returned. A call with the
+    ``progress_folder`` of an earlier one adds only files that came since.
     """
-    run = f"{work_root(spark)}/streams/epi_global_daily/{new_version()}"
-    source = read_stream(spark, base_dir, CASES_SCHEMA, glob="epi_cases.parquet")
+    run = progress_folder_for(spark, "epi_global_daily", progress_folder)
+    source = stream_table(spark, base_dir, "epi_cases", CASES_SCHEMA)
     global_daily_stream(source, f"{run}/log", f"{run}/checkpoint").awaitTermination()
     return publish_current(TableStore(spark), "epi_global_daily_totals", read_global_daily(spark, f"{run}/log"))

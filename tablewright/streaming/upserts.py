@@ -2,11 +2,11 @@
 
 Each batch is merged with the current table by keeping, per
 ``sales_order_id``, the row with the highest ``revision_number``. The merge is
-a max-aggregate, so it is commutative and idempotent: applying the same rows
+a maximum, so it is commutative and idempotent: applying the same rows
 again, in another order or batching, gives the same table, and an old revision
 arriving late never replaces a newer one. Every merge is written as a new
 version of the table (see :class:`tablewright.sources.store.TableStore`), so a
-rerun after a stop starts from the last committed version.
+rerun after a stop, in this session or a later one, starts from the last complete version.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tablewright.sources.store import TableStore
 from tablewright.sources.tables import read_table
 
 ORDER_KEY = ["sales_order_id"]
-REVISION = ["revision_number"]
+REVISION = "revision_number"
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -28,18 +28,20 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def upsert_orders(store: TableStore, name: str, batch: DataFrame, start_empty: bool = False) -> DataFrame:
-    """Merge ``batch`` into table ``name`` of ``store`` and return the new version."""
-    spark = store.spark
-    current = None
-    if not start_empty and spark.catalog.tableExists(name):
-        current = spark.table(name)
+    """Merge ``batch`` into the newest version of table ``name`` in ``store`` and return the new version."""
+    current = None if start_empty else store.newest(name)
     return store.replace(name, merge_latest(current, batch))
 
 
-def order_headers_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the ``current_orders`` table from all of ``order_headers`` in ``base_dir``."""
+def order_headers_upsert(spark: SparkSession, base_dir: str, tables_folder: str | None = None) -> DataFrame:
+    """Merge all of ``order_headers`` in ``base_dir`` into the ``current_orders`` table.
+
+    With ``tables_folder``, the table in that folder is brought up to date, whichever session wrote
+    it. Without it, the table is built anew from the given headers alone.
+    """
     headers = read_table(spark, base_dir, "order_headers")
-    return upsert_orders(TableStore(spark), "current_orders", headers, start_empty=True)
+    store = TableStore(spark, tables_folder)
+    return upsert_orders(store, "current_orders", headers, start_empty=tables_folder is None)
 
 
 CURRENT_ORDERS_TABLE_SQL = """

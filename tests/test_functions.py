@@ -56,6 +56,7 @@ def test_minute_boundaries(spark):
         ("2019-01-02 10:05:00", "2019-01-02 10:00:00", -5),
         ("2019-12-31 23:59:59", "2020-01-01 00:00:00", 1),
         ("2019-01-02 10:00:00", None, None),
+        ("2019-01-02 10:00:00", "9999-12-31 00:00:00", None),  # more minutes than an int holds
     ]
     df = spark.createDataFrame(rows, "s string, e string, want int")
     got = df.select(

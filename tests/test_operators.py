@@ -34,7 +34,7 @@ def test_distinct_rows_is_positional_and_null_safe(spark):
 def test_latest_by_key(spark):
     rows = [(1, 1, "a"), (1, 3, "c"), (1, 2, "b"), (2, 1, "x"), (2, 1, "x")]
     df = spark.createDataFrame(rows, "id int, rev int, v string")
-    got = sorted(tuple(r) for r in latest_by_key(df, ["id"], ["rev"]).collect())
+    got = sorted(tuple(r) for r in latest_by_key(df, ["id"], "rev").collect())
     assert got == [(1, 3, "c"), (2, 1, "x")]
 
 
@@ -91,10 +91,11 @@ def test_running_total_shares_ties_and_starts_null(spark):
         ("A", d(2021, 1, 3), None),
         ("A", d(2021, 1, 4), 2),
         ("B", d(2021, 1, 1), 7),
+        (None, d(2021, 1, 1), 3),
     ]
     df = spark.createDataFrame(rows, "loc string, day timestamp_ntz, v long")
     got = df.select("loc", "day", running_total(F.col("v"), ["loc"], "day").alias("r")).orderBy("loc", "day").collect()
-    assert [r["r"] for r in got] == [None, 6, 6, 6, 8, 7]
+    assert [r["r"] for r in got] == [3, None, 6, 6, 6, 8, 7]
 
 
 def test_join_prefixed_multiplies_and_renames(spark):
@@ -106,9 +107,9 @@ def test_join_prefixed_multiplies_and_renames(spark):
 
 
 def test_explode_pairs(spark):
-    df = spark.createDataFrame([("b1", ["Monday|9:0-17:0", "Tuesday|10:0-11:0"]), ("b2", None), ("b3", [])], "id string, h array<string>")
+    df = spark.createDataFrame([("b1", ["Monday|9:0-17:0", "Tuesday|10:0-11:0"]), ("b2", None), ("b3", []), ("b4", ["Closed"])], "id string, h array<string>")
     got = sorted(tuple(r) for r in explode_pairs(df, ["id"], F.col("h"), "|", ("day", "hours")).collect())
-    assert got == [("b1", "Monday", "9:0-17:0"), ("b1", "Tuesday", "10:0-11:0")]
+    assert got == [("b1", "Monday", "9:0-17:0"), ("b1", "Tuesday", "10:0-11:0"), ("b4", "Closed", None)]
 
 
 def _brute_force_pairs(parent):
@@ -133,34 +134,3 @@ def test_reachable_pairs_rejects_cycles(spark):
     df = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "id long, boss long")
     with pytest.raises(CycleError):
         reachable_pairs(df, "id", "boss").collect()
-
-
-def test_running_total_by_day_equals_window_form(spark):
-    d = dt.datetime
-    rows = [
-        ("A", d(2021, 1, 1), None),
-        ("A", d(2021, 1, 2), 5),
-        ("A", d(2021, 1, 2), 1),
-        ("A", d(2021, 1, 2), None),
-        ("A", d(2021, 1, 3), None),
-        ("A", d(2021, 1, 4), 2),
-        ("B", d(2021, 1, 1), 7),
-        (None, d(2021, 1, 1), 3),
-    ]
-    df = spark.createDataFrame(rows, "loc string, day timestamp_ntz, v long")
-    from tablewright.operators import with_running_total
-
-    by_day = with_running_total(df, F.col("v"), ["loc"], "day", "r")
-    window = df.withColumn("r", running_total(F.col("v"), ["loc"], "day"))
-    assert sorted(map(tuple, by_day.collect()), key=str) == sorted(map(tuple, window.collect()), key=str)
-
-
-def test_dimension_broadcasts_only_under_the_bound(spark):
-    from tablewright.operators import dimension
-
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(50).withColumnRenamed("id", "k")
-    fact = spark.range(100).withColumnRenamed("id", "k")
-    plan_small = fact.join(dimension(small, max_rows=20), "k")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan_small
-    assert dimension(big, max_rows=20) is big

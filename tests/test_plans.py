@@ -65,3 +65,23 @@ def test_revision_pick_reads_only_needed_header_columns(spark):
     scan = [line for line in plan.split("\n") if "order_headers" in line and "ReadSchema" in line][0]
     # with every column read, due_date would follow order_date
     assert "ReadSchema: struct<sales_order_id:bigint,revision_number:int,order_date:timestamp_ntz,customer_id:bigint" in scan
+
+
+def test_small_lookups_are_broadcast_without_hints(spark):
+    assert _plan(sales.sales_order_fulfilment(spark, BASE)).count("BroadcastHashJoin") == 2
+    assert "BroadcastHashJoin" in _plan(sales.sales_line_details(spark, BASE))
+
+
+def test_current_orders_need_no_sort(spark):
+    plan = _plan(sales.current_orders(read_table(spark, BASE, "order_headers")))
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_running_total_joins_its_tables_once(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = _plan(epidemic.epi_vaccination_coverage(spark, BASE))
+    finally:
+        spark.conf.unset(threshold)
+    assert plan.count("Exchange hashpartitioning") == 3

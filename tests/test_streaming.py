@@ -1,6 +1,8 @@
 """Streaming jobs: results independent of batching and order, and resumable after a stop."""
 
 import os
+import subprocess
+import sys
 import tempfile
 
 import pyarrow.parquet as pq
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.plans import atm, epidemic
 from tablewright.sources.store import TableStore
-from tablewright.sources.tables import FEED_SCHEMA
+from tablewright.sources.tables import FEED_COLUMNS, FEED_SCHEMA
 from tablewright.streaming import atm as atm_stream
 from tablewright.streaming import epidemic as epi_stream
 from tablewright.streaming import upserts
@@ -46,6 +48,10 @@ def _arrive(paths, folder, upto):
             os.link(p, target)
 
 
+def _rows(spark, path):
+    return atm_stream.read_transactions(spark, path).select(*FEED_COLUMNS)
+
+
 @pytest.mark.parametrize("max_files", [None, 1])
 def test_consolidate_stream_resumes_and_matches_batch(spark, max_files):
     _, paths = _split_table("atm_feed", 3)
@@ -53,17 +59,17 @@ def test_consolidate_stream_resumes_and_matches_batch(spark, max_files):
     _arrive(paths, source, 1)
     stream = read_stream(spark, source, FEED_SCHEMA, max_files_per_trigger=max_files)
     atm_stream.consolidate_stream(stream, f"{out}/table", f"{out}/cp").awaitTermination()
-    first = spark.read.parquet(f"{out}/table").count()
+    first = _rows(spark, f"{out}/table").count()
     _arrive(paths, source, 3)  # the rest arrives while the job is stopped
     stream = read_stream(spark, source, FEED_SCHEMA, max_files_per_trigger=max_files)
     atm_stream.consolidate_stream(stream, f"{out}/table", f"{out}/cp").awaitTermination()
-    result = spark.read.parquet(f"{out}/table")
+    result = _rows(spark, f"{out}/table")
     assert 0 < first < result.count()
     assert_same_rows(result, ODD, atm.CONSOLIDATED_SQL)
     # a restart with nothing new adds nothing
     stream = read_stream(spark, source, FEED_SCHEMA)
     atm_stream.consolidate_stream(stream, f"{out}/table", f"{out}/cp").awaitTermination()
-    assert spark.read.parquet(f"{out}/table").count() == result.count()
+    assert _rows(spark, f"{out}/table").count() == result.count()
 
 
 def test_hourly_counts_count_late_rows_in_their_hour(spark):
@@ -72,7 +78,7 @@ def test_hourly_counts_count_late_rows_in_their_hour(spark):
     for upto in (2, 4):
         _arrive(paths, source, upto)
         stream = read_stream(spark, source, FEED_SCHEMA, max_files_per_trigger=1)
-        atm_stream.hourly_counts_stream(stream, f"{out}/log", f"{out}/cp").awaitTermination()
+        atm_stream.hourly_counts_stream(stream, f"{out}/table", f"{out}/log", f"{out}/cp").awaitTermination()
     got = atm_stream.read_hourly_counts(spark, f"{out}/log")
     assert_same_rows(got, ODD, atm_stream.HOURLY_COUNTS_SQL)
 
@@ -117,15 +123,56 @@ def test_upsert_stream_matches_batch(spark):
     assert_same_rows(spark.table("orders_streamed"), ODD, upserts.CURRENT_ORDERS_TABLE_SQL)
 
 
-def test_consolidate_stream_with_copy_horizon(spark):
-    _, paths = _split_table("atm_feed", 2)
-    source, out = _fresh(), _fresh()
-    for upto in (1, 2):
-        _arrive(paths, source, upto)
-        stream = read_stream(spark, source, FEED_SCHEMA)
-        atm_stream.consolidate_stream(stream, f"{out}/table", f"{out}/cp", copy_horizon="1 day").awaitTermination()
-    # every copy arrives within the horizon here, so the result is the exact one
-    assert_same_rows(spark.read.parquet(f"{out}/table"), ODD, atm.CONSOLIDATED_SQL)
+def test_replayed_batch_completes_a_half_written_one(spark):
+    feed = spark.read.parquet(os.path.join(ODD, "atm_feed.parquet"))
+    table = f"{_fresh()}/table"
+    atm_stream.create_transactions(spark, table)
+    # made up: the first attempt stopped after some of its rows
+    atm_stream.append_new_rows(feed.where("atm_id < 'ATM5' OR start_time LIKE '%3'"), table)
+    for _ in range(2):
+        atm_stream.append_new_rows(feed, table)
+    assert_same_rows(_rows(spark, table), ODD, atm.CONSOLIDATED_SQL)
+
+
+STREAM_JOBS = [
+    (atm_stream.atm_feed_stream_consolidate, "atm_feed", atm.CONSOLIDATED_SQL),
+    (atm_stream.atm_stream_hourly_counts, "atm_feed", atm_stream.HOURLY_COUNTS_SQL),
+    (epi_stream.epi_stream_global_daily, "epi_cases", epidemic.GLOBAL_DAILY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,name,sql", STREAM_JOBS, ids=[name.__name__ for name, _, _ in STREAM_JOBS])
+def test_jobs_read_folder_tables_and_resume(spark, job, name, sql):
+    _, paths = _split_table(name, 3)
+    base, progress = _fresh(), _fresh()
+    os.mkdir(os.path.join(base, f"{name}.parquet"))
+    _arrive(paths, os.path.join(base, f"{name}.parquet"), 2)
+    job(spark, base, progress).count()
+    _arrive(paths, os.path.join(base, f"{name}.parquet"), 3)
+    assert_same_rows(job(spark, base, progress), ODD, sql)
+    # nothing new: the same result, and no further micro-batch
+    batches = len(os.listdir(os.path.join(progress, "checkpoint", "commits")))
+    assert_same_rows(job(spark, base, progress), ODD, sql)
+    assert len(os.listdir(os.path.join(progress, "checkpoint", "commits"))) == batches
+
+
+def test_streamed_job_reads_a_single_file(spark):
+    assert_same_rows(atm_stream.atm_feed_stream_consolidate(spark, ODD), ODD, atm.CONSOLIDATED_SQL)
+
+
+def test_orders_survive_a_new_process(spark):
+    _, paths = _split_table("order_headers", 2)
+    tables, scratch = _fresh(), _fresh()
+    environment = os.environ | {
+        "PYTHONPATH": os.pathsep.join(p for p in sys.path if p) + os.pathsep + os.getcwd(),
+        "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell",
+    }
+    for i, path in enumerate(paths):
+        base = _fresh()
+        os.link(path, os.path.join(base, "order_headers.parquet"))
+        command = [sys.executable, "-m", "tablewright", "upserts.order_headers_upsert", base, f"{scratch}/{i}"]
+        subprocess.run([*command, f"tables_folder={tables}"], check=True, cwd=scratch, env=environment, timeout=300)
+    assert_same_rows(spark.read.parquet(f"{scratch}/1"), ODD, upserts.CURRENT_ORDERS_TABLE_SQL)
 
 
 def test_update_log_tolerates_replayed_batches(spark):
