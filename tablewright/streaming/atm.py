@@ -7,8 +7,8 @@
 
 A copy may arrive at any time, so what was seen must never be forgotten. The
 table itself remembers it: copies share their start time, so the table is split
-by start month, and a micro-batch is compared with the months that it touches.
-No streaming state is kept. A micro-batch replayed after a failure finds its
+by start year and sorted by start time, and a micro-batch is compared only with
+the times that it spans. No streaming state is kept. A micro-batch replayed after a failure finds its
 rows in the table and adds only what is missing.
 """
 
@@ -24,9 +24,9 @@ from tablewright.sources.tables import FEED_COLUMNS, FEED_SCHEMA
 from tablewright.streaming.sources import progress_folder_for, stream_table
 from tablewright.streaming.updates import current_values, publish_current, update_log_writer
 
-MONTH = "start_month"
-OTHER_MONTH = "other"
-TRANSACTIONS_SCHEMA = StructType([StructField(c, StringType()) for c in [*FEED_COLUMNS, MONTH]])
+YEAR = "start_year"
+OTHER_YEAR = "other"
+TRANSACTIONS_SCHEMA = StructType([StructField(c, StringType()) for c in [*FEED_COLUMNS, YEAR]])
 
 HOURLY_KEYS = ["atm_id", "window_start"]
 HOURLY_SCHEMA = StructType(
@@ -41,41 +41,51 @@ HOURLY_SCHEMA = StructType(
 )
 
 
-def _start_month() -> Column:
-    """Month of the start text, or one common value for text that names no month of this century."""
+def _start_year() -> Column:
+    """Year of the start text, or one common value for text that names no year of this century."""
     start = F.col("start_time")
-    return F.when(start.rlike("^20[0-9]{2}-(0[1-9]|1[0-2])-"), F.substring(start, 1, 7)).otherwise(OTHER_MONTH)
+    return F.when(start.rlike("^20[0-9]{2}-"), F.substring(start, 1, 4)).otherwise(OTHER_YEAR)
 
 
 def create_transactions(spark: SparkSession, table_path: str) -> None:
     """Make the table at ``table_path`` readable before its first rows arrive; an existing one stays."""
     empty = spark.createDataFrame([], StructType(TRANSACTIONS_SCHEMA.fields[:-1]))
-    empty.write.mode("ignore").parquet(f"{table_path}/{MONTH}={OTHER_MONTH}")
+    empty.write.mode("ignore").parquet(f"{table_path}/{YEAR}={OTHER_YEAR}")
 
 
 def read_transactions(spark: SparkSession, table_path: str) -> DataFrame:
-    """The streamed transactions: the eight feed values and the start month that splits the table."""
+    """The streamed transactions: the eight feed values and the start year that splits the table."""
     return spark.read.schema(TRANSACTIONS_SCHEMA).parquet(table_path)
 
 
+def _between(transactions: DataFrame, first: str | None, last: str | None) -> DataFrame:
+    """Rows that start from ``first`` to ``last``, and all rows without a usable start year."""
+    other = transactions.where(F.col(YEAR) == OTHER_YEAR)
+    if first is None:
+        return other
+    years = F.col(YEAR).between(first[:4], last[:4])
+    return transactions.where(years & F.col("start_time").between(first, last)).unionByName(other)
+
+
 def append_new_rows(batch: DataFrame, table_path: str) -> DataFrame:
     """Append the feed rows of ``batch`` that the table lacks (NULL matches NULL).
 
-    Returns the table's rows of the months that the batch touches, the new ones included.
+    Returns the table's rows of all hours that the batch spans, the new ones included.
     """
     spark = batch.sparkSession
-    rows = batch.select(*FEED_COLUMNS).distinct().withColumn(MONTH, _start_month()).persist()
+    rows = batch.select(*FEED_COLUMNS).distinct().withColumn(YEAR, _start_year()).persist()
     try:
-        # months of one century at most
-        months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
-        known = read_transactions(spark, table_path).where(F.col(MONTH).isin(months))
-        same = [rows[c].eqNullSafe(known[c]) for c in [MONTH, *FEED_COLUMNS]]
-        new = rows.join(known, same, "left_anti")
-        # one file or so a month, several for a month with very many rows
-        new.hint("rebalance", F.col(MONTH)).write.mode("append").partitionBy(MONTH).parquet(table_path)
+        dated = rows.where(F.col(YEAR) != OTHER_YEAR)
+        first, last = dated.agg(F.min("start_time"), F.max("start_time")).first()
+        known = _between(read_transactions(spark, table_path), first, last)
+        new = rows.join(known, [rows[c].eqNullSafe(known[c]) for c in FEED_COLUMNS], "left_anti")
+        # sorted files let later comparisons skip the times that they do not need
+        files = new.hint("rebalance", F.col(YEAR)).sortWithinPartitions(YEAR, "start_time")
+        files.write.mode("append").partitionBy(YEAR).parquet(table_path)
     finally:
         rows.unpersist()
-    return read_transactions(spark, table_path).where(F.col(MONTH).isin(months))
+    hours = (first[:13], last[:13] + "~") if first else (None, None)
+    return _between(read_transactions(spark, table_path), *hours)
 
 
 def consolidate_stream(
