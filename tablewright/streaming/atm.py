@@ -7,9 +7,10 @@
 
 A copy may arrive at any time, so what was seen must never be forgotten. The
 table itself remembers it: copies share their start time, so the table is split
-by start year and sorted by start time, and a micro-batch is compared only with
-the times that it spans. No streaming state is kept. A micro-batch replayed after a failure finds its
-rows in the table and adds only what is missing.
+by start month, and a micro-batch is compared only with the months that it
+touches. No streaming state is kept. Each row bears the micro-batch that brought
+it, so a micro-batch replayed after a failure adds only what is missing and still
+knows all the rows that it added.
 """
 
 from __future__ import annotations
@@ -22,13 +23,19 @@ from tablewright.plans.atm import CHECKED_TRANSACTIONS_CTE, valid_transactions
 from tablewright.sources.store import TableStore, publish_view
 from tablewright.sources.tables import FEED_COLUMNS, FEED_SCHEMA
 from tablewright.streaming.sources import progress_folder_for, stream_table
-from tablewright.streaming.updates import current_values, publish_current, update_log_writer
+from tablewright.streaming.updates import BATCH_ID, publish_current, update_log_writer
 
-YEAR = "start_year"
-OTHER_YEAR = "other"
-TRANSACTIONS_SCHEMA = StructType([StructField(c, StringType()) for c in [*FEED_COLUMNS, YEAR]])
+MONTH = "start_month"
+OTHER_MONTH = "other"
+TRANSACTIONS_SCHEMA = StructType(
+    [
+        *[StructField(c, StringType()) for c in FEED_COLUMNS],
+        StructField(BATCH_ID, LongType()),
+        StructField(MONTH, StringType()),
+    ]
+)
 
-HOURLY_KEYS = ["atm_id", "window_start"]
+HOURLY_KEYS = ["atm_id", "window_start", "window_end"]
 HOURLY_SCHEMA = StructType(
     [
         StructField("atm_id", StringType()),
@@ -36,56 +43,54 @@ HOURLY_SCHEMA = StructType(
         StructField("window_end", TimestampNTZType()),
         StructField("transactions", LongType()),
         StructField("total_amount", LongType()),
-        StructField("_batch_id", LongType()),
+        StructField(BATCH_ID, LongType()),
     ]
 )
 
 
-def _start_year() -> Column:
-    """Year of the start text, or one common value for text that names no year of this century."""
+def _start_month() -> Column:
+    """Month of the start text, or one common value for text that names no month of this century."""
     start = F.col("start_time")
-    return F.when(start.rlike("^20[0-9]{2}-"), F.substring(start, 1, 4)).otherwise(OTHER_YEAR)
+    return F.when(start.rlike("^20[0-9]{2}-(0[1-9]|1[0-2])-"), F.substring(start, 1, 7)).otherwise(OTHER_MONTH)
 
 
 def create_transactions(spark: SparkSession, table_path: str) -> None:
     """Make the table at ``table_path`` readable before its first rows arrive; an existing one stays."""
     empty = spark.createDataFrame([], StructType(TRANSACTIONS_SCHEMA.fields[:-1]))
-    empty.write.mode("ignore").parquet(f"{table_path}/{YEAR}={OTHER_YEAR}")
+    empty.write.mode("ignore").parquet(f"{table_path}/{MONTH}={OTHER_MONTH}")
 
 
 def read_transactions(spark: SparkSession, table_path: str) -> DataFrame:
-    """The streamed transactions: the eight feed values and the start year that splits the table."""
+    """The streamed transactions: the eight feed values, the micro-batch that brought them, and the start month."""
     return spark.read.schema(TRANSACTIONS_SCHEMA).parquet(table_path)
 
 
-def _between(transactions: DataFrame, first: str | None, last: str | None) -> DataFrame:
-    """Rows that start from ``first`` to ``last``, and all rows without a usable start year."""
-    other = transactions.where(F.col(YEAR) == OTHER_YEAR)
-    if first is None:
-        return other
-    years = F.col(YEAR).between(first[:4], last[:4])
-    return transactions.where(years & F.col("start_time").between(first, last)).unionByName(other)
-
-
-def append_new_rows(batch: DataFrame, table_path: str) -> DataFrame:
+def append_new_rows(batch: DataFrame, table_path: str, batch_id: int) -> list[str]:
     """Append the feed rows of ``batch`` that the table lacks (NULL matches NULL).
 
-    Returns the table's rows of all hours that the batch spans, the new ones included.
+    Returns the start months that the batch touches.
     """
     spark = batch.sparkSession
-    rows = batch.select(*FEED_COLUMNS).distinct().withColumn(YEAR, _start_year()).persist()
-    try:
-        dated = rows.where(F.col(YEAR) != OTHER_YEAR)
-        first, last = dated.agg(F.min("start_time"), F.max("start_time")).first()
-        known = _between(read_transactions(spark, table_path), first, last)
-        new = rows.join(known, [rows[c].eqNullSafe(known[c]) for c in FEED_COLUMNS], "left_anti")
-        # sorted files let later comparisons skip the times that they do not need
-        files = new.hint("rebalance", F.col(YEAR)).sortWithinPartitions(YEAR, "start_time")
-        files.write.mode("append").partitionBy(YEAR).parquet(table_path)
-    finally:
-        rows.unpersist()
-    hours = (first[:13], last[:13] + "~") if first else (None, None)
-    return _between(read_transactions(spark, table_path), *hours)
+    # At most 1,201 values, however many rows there are.
+    months = [row[0] for row in batch.select(_start_month()).distinct().collect()]
+    known = read_transactions(spark, table_path).where(F.col(MONTH).isin(months))
+    known = known.select(*FEED_COLUMNS, F.lit(True).alias("known"))
+    # One aggregate both removes copies within the batch and finds the rows that the table has.
+    rows = batch.select(*FEED_COLUMNS, F.lit(False).alias("known")).unionByName(known)
+    new = rows.groupBy(*FEED_COLUMNS).agg(F.max("known").alias("known")).where(~F.col("known")).drop("known")
+    new = new.withColumns({BATCH_ID: F.lit(batch_id).cast("bigint"), MONTH: _start_month()})
+    new.hint("rebalance", F.col(MONTH)).write.mode("append").partitionBy(MONTH).parquet(table_path)
+    return months
+
+
+def hourly_additions(batch: DataFrame, table_path: str, batch_id: int) -> DataFrame:
+    """Append the new rows of ``batch`` and count, per hour, all that micro-batch ``batch_id`` has appended.
+
+    Rows that an interrupted attempt at the same micro-batch left in the table count too.
+    """
+    months = append_new_rows(batch, table_path, batch_id)
+    added = F.col(MONTH).isin(months) & (F.col(BATCH_ID) == batch_id)
+    return hourly_counts(read_transactions(batch.sparkSession, table_path).where(added))
 
 
 def consolidate_stream(
@@ -100,7 +105,7 @@ def consolidate_stream(
     create_transactions(feed_stream.sparkSession, table_path)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_new_rows(batch, table_path)
+        append_new_rows(batch, table_path, batch_id)
 
     writer = feed_stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -126,18 +131,14 @@ def hourly_counts_stream(
 ):
     """Start maintaining hourly counts in the update log at ``log_path``; returns the query.
 
-    Each micro-batch first joins the transactions table at ``table_path``. The hours that it
-    touches are then counted again from that table, so a replayed batch gives the same counts.
+    Each micro-batch first joins the transactions table at ``table_path``. The rows that are new
+    there are counted per hour, and the log takes these additions, never a recount of older rows.
     """
     create_transactions(feed_stream.sparkSession, table_path)
     log = update_log_writer(log_path)
-    hour = F.substring("start_time", 1, 13)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        transactions = append_new_rows(batch, table_path).withColumn("_hour", hour)
-        touched = batch.select(F.col("atm_id").alias("_atm"), hour.alias("_touched")).distinct()
-        same = F.col("atm_id").eqNullSafe(F.col("_atm")) & (F.col("_hour") == F.col("_touched"))
-        log(hourly_counts(transactions.join(touched, same, "left_semi")), batch_id)
+        log(hourly_additions(batch, table_path, batch_id), batch_id)
 
     writer = feed_stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -145,9 +146,13 @@ def hourly_counts_stream(
 
 
 def read_hourly_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current hourly counts per (atm_id, window_start) from the update log."""
-    return current_values(spark, log_path, HOURLY_KEYS, HOURLY_SCHEMA).select(
-        "atm_id", "window_start", "window_end", "transactions", "total_amount"
+    """Current hourly counts per (atm_id, window_start): the sum of what each micro-batch added.
+
+    A replayed micro-batch logs the same rows again under its id, so these count once.
+    """
+    added = spark.read.schema(HOURLY_SCHEMA).parquet(log_path).distinct()
+    return added.groupBy(*HOURLY_KEYS).agg(
+        F.sum("transactions").alias("transactions"), F.sum("total_amount").alias("total_amount")
     )
 
 

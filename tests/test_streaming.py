@@ -16,6 +16,7 @@ from tablewright.streaming import atm as atm_stream
 from tablewright.streaming import epidemic as epi_stream
 from tablewright.streaming import upserts
 from tablewright.streaming.sources import read_stream
+from tablewright.streaming.updates import current_values, update_log_writer
 from tests.oracle import assert_same_rows, data_dir
 
 ODD = data_dir("odd")
@@ -125,13 +126,17 @@ def test_upsert_stream_matches_batch(spark):
 
 def test_replayed_batch_completes_a_half_written_one(spark):
     feed = spark.read.parquet(os.path.join(ODD, "atm_feed.parquet"))
-    table = f"{_fresh()}/table"
+    out = _fresh()
+    table, log = f"{out}/table", update_log_writer(f"{out}/log")
     atm_stream.create_transactions(spark, table)
-    # made up: the first attempt stopped after some of its rows
-    atm_stream.append_new_rows(feed.where("atm_id < 'ATM5' OR start_time LIKE '%3'"), table)
+    early = feed.where("start_time < '2021'")
+    log(atm_stream.hourly_additions(early, table, 0), 0)
+    # made up: the first attempt at the next batch stopped after some of its rows
+    atm_stream.append_new_rows(feed.where("atm_id < 'ATM5' OR start_time LIKE '%3'"), table, 1)
     for _ in range(2):
-        atm_stream.append_new_rows(feed, table)
+        log(atm_stream.hourly_additions(feed, table, 1), 1)
     assert_same_rows(_rows(spark, table), ODD, atm.CONSOLIDATED_SQL)
+    assert_same_rows(atm_stream.read_hourly_counts(spark, f"{out}/log"), ODD, atm_stream.HOURLY_COUNTS_SQL)
 
 
 STREAM_JOBS = [
@@ -176,8 +181,6 @@ def test_orders_survive_a_new_process(spark):
 
 
 def test_update_log_tolerates_replayed_batches(spark):
-    from tablewright.streaming.updates import current_values, update_log_writer
-
     log = f"{_fresh()}/log"
     write = update_log_writer(log)
     first = spark.createDataFrame([("a", 1), ("b", 5)], "k string, total long")
