@@ -101,6 +101,9 @@ def test_cash_machine_reports(spark):
         ("", 1, 30, late, late), ("c1", 2, 100, D(2019, 1, 1, 10), D(2019, 1, 1, 10, 30))]
     assert _rows(atm.location_type_mix(valid)) == [("L1", "1", 2, 2 / 3), ("L1", "2", 1, 1 / 3)]
     assert _rows(atm.distinct_cardholders_approx(valid)) == [("A", 1, 2), ("B", 1, 1)]  # an empty id counts
+    maintenance = spark.createDataFrame([("A", "80", "1000"), ("A", "80", "1000"), ("C", "5", "5")],
+                                        "atm_id string, utilization string, mtbf_hours string")
+    assert _rows(atm.machine_usage(valid, maintenance)) == [("A", 2, 150, 1, 80, 1000), ("B", 1, 30, 1, None, None)]
     assert _rows(atm.problem_summary(atm.validate_transactions(tx))) == [("B", "bad_amount", 1), ("B", "bad_type", 1)]
 
 
@@ -111,6 +114,8 @@ def test_epidemic_peaks_and_rates(spark):
                      ("Cland", 3): None, ("World", 3): 90 / 999 * 100}
     assert _rows(epidemic.peak_infection(cases))[:3] == [
         ("Aland", 100.0, 25.0, 25.0), ("Bland", 50.0, 20.0, 40.0), ("Cland", None, 8.0, None)]
+    assert _rows(epidemic.peak_deaths(epidemic.countries(cases))) == [
+        ("Aland", 100.0, 4, 4.0), ("Bland", 50.0, None, None), ("Cland", None, 3, None)]
     assert _rows(epidemic.peak_deaths_continent(cases)) == [("", 3), ("Europe", 4)]
     assert _rows(epidemic.peak_deaths_groups(cases)) == [("World", 70)]
     assert _rows(epidemic.peak_new_cases_day(cases)) == [("Aland", D(2021, 1, 2), 6.0), ("Bland", D(2021, 1, 3), 6.0)]
@@ -144,6 +149,8 @@ def test_order_reports(spark):
     assert _rows(sales.top_products(lines, products)) == [(1, 100, "Bell", 25.0), (2, 101, "Helmet", 20.0)]
     assert _rows(sales.shipment_timing_summary(sales.order_fulfilment(headers, territories, ships))) == [
         ("Truck", 3, 1, 2, 2 / 3)]
+    with_totals = sales.order_fulfilment(headers, territories, ships, extra=("sub_total",))
+    assert _rows(sales.salesperson_performance(with_totals)) == [(4, 2, 32.0, 1)]
     assert _rows(sales.referential_audit(headers, lines, territories, ships, products)) == [
         ("order_lines", 14, "orphan_line"), ("order_lines", 14, "unknown_product")]
     assert _rows(sales.customer_cohorts(headers)) == [
