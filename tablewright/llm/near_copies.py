@@ -233,10 +233,11 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """Keep one row of each near-duplicate group, that with the smallest doc_id; all columns stay.
 
-    Rows with a null doc_id stay, and of rows with the same doc_id one does.
+    Rows with a null doc_id stay. Of rows equal in doc_id and text one stays; if the doc_id that stays
+    stands for several texts, none of these is lost.
     """
     winners = near_copy_components(docs).filter("kept and doc_id is not null").select("doc_id")
-    named = docs.join(winners, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(winners, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return named.unionByName(docs.filter("doc_id is null"))
 
 
