@@ -73,7 +73,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both inputs have (vec_id long, embedding array<float>). Rows with the query's own id are no
     candidates; ties go to the smaller id. Rows without id, and vectors that are null, zero, hold
     null or non-finite components, or differ in length from most others take no part. Of rows
-    with the same id and vector one counts.
+    with the same id the nearest counts.
     """
     usable = (
         F.col("vec_id").isNotNull()
@@ -126,7 +126,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        found.dropDuplicates(["query_id", "vec_id"])
+        found.groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
