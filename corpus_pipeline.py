@@ -32,8 +32,8 @@ def reject_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def reject_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
-    return drop_near_copies(docs)
+    """Keep one document of each group of near copies (80% common shingles), the one with the smallest id."""
+    return drop_near_copies(docs, similarity=80, matches=38)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

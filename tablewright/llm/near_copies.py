@@ -4,20 +4,22 @@
    functions the least value over the set. Documents with the same set are handled as one.
 2. Sets are posted under each (coordinate, value) pair. Pairs that occur once are dropped, and so
    are sets with too few others to match anything.
-3. Two sets with at least :data:`MATCHES` common values must share one of their rarest, so only
+3. Two sets with enough common values (``matches``) must share one of their rarest, so only
    this prefix of each posting list is merged; the other lists are skipped and their collisions
    counted by comparing signatures. Sets with enough collisions join the same cluster. Each list
    sends on a spanning forest, never all its pairs, and long lists are split into blocks.
 4. Within clusters, again in blocks, links are confirmed on the full shingle sets.
 
-A pair of texts at the similarity limit has 85% of its signature in common on average; the chance
-that it falls below the match threshold is under 1 in 10,000, and less for closer texts.
+A pair of texts at the default similarity limit has 85% of its signature in common on average; the
+chance that it falls below the match threshold is under 1 in 10,000, and less for closer texts. A
+lower limit needs a lower threshold: at 80%, 38 matches keep that chance.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +33,11 @@ from tablewright.sources.tables import read_table
 
 #: Words in a shingle.
 WIDTH = 5
-#: Least share, in percent, of common shingles among all shingles of two linked documents.
+#: Least share, in percent, of common shingles among all shingles of two linked documents, if not given.
 SIMILARITY = 85
 #: Hash functions in a signature.
 COORDINATES = 64
-#: Signature values that two documents must have in common to be compared in full.
+#: Signature values that two documents must have in common to be compared in full, if not given.
 MATCHES = 43
 #: Members of a posting list or cluster that one comparison takes at most, from each of two sides.
 BLOCK = 512
@@ -141,17 +143,17 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def enough_collisions(signatures: pa.Array) -> np.ndarray:
-    """Which members have :data:`MATCHES` signature values in common."""
+def enough_collisions(signatures: pa.Array, matches: int = MATCHES) -> np.ndarray:
+    """Which members have at least ``matches`` signature values in common."""
     values = signatures.values.to_numpy().reshape(len(signatures), COORDINATES)
     counts = np.zeros((len(values), len(values)), np.uint8)
     for column in values.T:
         counts += column[:, None] == column[None, :]
-    return counts >= MATCHES
+    return counts >= matches
 
 
-def similar_enough(texts: pa.Array) -> np.ndarray:
-    """Which texts share at least :data:`SIMILARITY` percent of their shingles, counted exactly."""
+def similar_enough(texts: pa.Array, similarity: int = SIMILARITY) -> np.ndarray:
+    """Which texts share at least ``similarity`` percent of their shingles, counted exactly."""
     sets = list(shingle_sets(texts, WIDTH))
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -168,7 +170,7 @@ def similar_enough(texts: pa.Array) -> np.ndarray:
         has[owner[start:end], place[start:end] - first] = 1
         shared += has @ has.T
     union = sizes[:, None] + sizes[None, :] - shared
-    return (100 * shared >= SIMILARITY * union) & (shared > 0)
+    return (100 * shared >= similarity * union) & (shared > 0)
 
 
 def likely(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
@@ -182,7 +184,7 @@ def likely(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot")
 
 
-def clusters(sets: DataFrame) -> DataFrame:
+def clusters(sets: DataFrame, matches: int = MATCHES) -> DataFrame:
     """Clusters (node, component) of sets (node, signature) whose signatures collide often enough."""
     postings = sets.select("node", F.explode("signature").alias("posting"))
     shared = postings.groupBy("posting").agg(F.count("*").alias("n")).filter("n > 1")
@@ -190,22 +192,25 @@ def clusters(sets: DataFrame) -> DataFrame:
         postings.join(shared, "posting")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("n", "posting"))).alias("shared"))
-        .filter(F.size("shared") >= MATCHES)
+        .filter(F.size("shared") >= matches)
     )
     # Two sets with enough common values share one of the rarest of either.
-    rarest = F.explode(F.slice("shared", 1, F.size("shared") - MATCHES + 1)).alias("first")
+    rarest = F.explode(F.slice("shared", 1, F.size("shared") - matches + 1)).alias("first")
     prefix = ranked.select("node", rarest).select("node", "first.posting", "first.n").join(sets, "node")
-    links = linked_in_blocks(in_blocks(prefix, "posting", F.col("n"), "node"), "signature", enough_collisions)
+    links = linked_in_blocks(in_blocks(prefix, "posting", F.col("n"), "node"), "signature", partial(enough_collisions, matches=matches))
     return connected_components(links)
 
 
-def near_copy_components(docs: DataFrame) -> DataFrame:
+def near_copy_components(docs: DataFrame, similarity: int = SIMILARITY, matches: int = MATCHES) -> DataFrame:
     """Groups of near-duplicate rows of (doc_id, text): doc_id, n_shingles, component_id and kept.
 
     ``component_id`` is the smallest doc_id that links lead to, itself included, and ``kept`` marks
     the rows that bear it. Rows with the same doc_id count as linked. A text with fewer words than
     a shingle is one shingle. A row without words is linked with nothing, and so is a row without
     doc_id, whose component is null unless an equal text has an id; it is not kept then either.
+
+    Linked texts share at least ``similarity`` percent of their shingles. ``matches`` is how many of the
+    :data:`COORDINATES` signature values two texts must have in common to be compared in full.
     """
     rows = staged(sketches(docs), "sketches")
     sets = staged(
@@ -214,11 +219,11 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")),
         "shingle-sets",
     )
-    clustered = clusters(sets.select("node", "signature"))
+    clustered = clusters(sets.select("node", "signature"), matches)
     sizes = clustered.groupBy("component").agg(F.count("*").alias("n"))
     members = in_blocks(clustered.join(sizes, "component"), "component", F.col("n"), "node")
     texts = likely(docs.select(F.col("doc_id").cast("long").alias("node"), "text"), clustered, "node")
-    links = linked_in_blocks(members.join(texts, "node"), "text", similar_enough)
+    links = linked_in_blocks(members.join(texts, "node"), "text", partial(similar_enough, similarity=similarity))
     components = connected_components(links)
     named = sets.select("set_id", "node").join(components, "node", "left")
     named = named.select("set_id", F.coalesce("component", "node").alias("component_id"))
@@ -230,13 +235,13 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, similarity: int = SIMILARITY, matches: int = MATCHES) -> DataFrame:
     """Keep one row of each near-duplicate group, that with the smallest doc_id; all columns stay.
 
     Rows with a null doc_id stay. Of rows equal in doc_id and text one stays; if the doc_id that stays
-    stands for several texts, none of these is lost.
+    stands for several texts, none of these is lost. The limits are those of :func:`near_copy_components`.
     """
-    winners = near_copy_components(docs).filter("kept and doc_id is not null").select("doc_id")
+    winners = near_copy_components(docs, similarity, matches).filter("kept and doc_id is not null").select("doc_id")
     named = docs.join(winners, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return named.unionByName(docs.filter("doc_id is null"))
 

@@ -46,6 +46,15 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, folder):
     assert max(sequences.values()) <= 2048
 
 
+def test_texts_with_four_fifths_in_common_are_near_copies(spark):
+    words = [f"word{i}" for i in range(104)]
+    # Two changed words far apart leave 90 of 110 shingles in common, four leave 80 of 120.
+    changed = lambda *at: " ".join("changed" if i in at else w for i, w in enumerate(words))
+    rows = [(i, text, "en", "made-up", len(text)) for i, text in enumerate([changed(), changed(30, 60), changed(20, 40, 60, 80)])]
+    kept = corpus_pipeline.reject_near_copies(spark, spark.createDataFrame(rows, DOCUMENTS), "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, "token: abcdefabcdef12 end", "en", "s", 25), (2, None, None, None, None)], DOCUMENTS)
     cleaned = corpus_pipeline.redact(spark, docs, "")
