@@ -39,10 +39,13 @@ KNOWN = re.compile(
     | [0-9a-fA-F]{32} | [0-9a-fA-F]{40} | [0-9a-fA-F]{56} | [0-9a-fA-F]{64}          # MD5, SHA-1, SHA-224, SHA-256
     | [0-9a-fA-F]{96} | [0-9a-fA-F]{128}                                             # SHA-384, SHA-512
     | sha(256|384|512)-[A-Za-z0-9+/]+=*                                              # subresource integrity
-    | [-_/=+]*+ (?: (?: [0-9]++ | [A-Z]?[a-z]++[0-9]{0,4}+ | [A-Z]++ ) (?: [-_/=+]++ | \Z ) )*+   # dates, names, paths
     """,
     re.VERBOSE,
 )
+#: Dates, names and paths: numbers and single-case words between separators.
+PARTS = re.compile(r"[-_/=+]*+(?:(?:[0-9]++|[A-Z]?[a-z]++[0-9]{0,4}+|[A-Z]++)(?:[-_/=+]++|\Z))*+")
+#: Runs of letters long enough to tell words from random letters.
+LETTERS = re.compile(r"[A-Za-z]{3,}")
 
 #: Fewest characters per token of a string that is taken for language.
 CHARS_PER_TOKEN = 2.0
@@ -51,14 +54,25 @@ CHARS_PER_TOKEN = 2.0
 _MAYBE = r"(?i)(password|passwd|secret|token|api_?key)|[0-9a-f]{16}|[A-Za-z0-9+/_=-]{16}"
 
 
+def looks_random(found: str, coder: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> bool:
+    """Whether a key-like string has few characters per token and is no known digest or identifier.
+
+    Numbers and separators, as in dates and paths, take a token for every few characters, so among
+    such parts only the letters are judged.
+    """
+    if KNOWN.fullmatch(found):
+        return False
+    parts = LETTERS.findall(found) if PARTS.fullmatch(found) else [found]
+    return sum(map(len, parts)) < chars_per_token * sum(len(coder.encode_ordinary(part)) for part in parts)
+
+
 def find_secrets(text: str, coder: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
     """Spans (start, kind index, end) in code points, sorted; spans of one kind never overlap."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text) if m.end() - m.start() >= 16]
     for m in KEY_LIKE.finditer(text):
-        found = m[0]
-        if not KNOWN.fullmatch(found) and len(found) < chars_per_token * len(coder.encode_ordinary(found)):
+        if looks_random(m[0], coder, chars_per_token):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
