@@ -1,18 +1,20 @@
 """Toxicity by the nearest labelled examples.
 
-Words, and the beginnings of words (so that inflected forms are recognised), are terms. The
-terms that mark toxic examples are selected; texts become TF-IDF vectors over them and over one
-component that every text has, so a single weak term does not outweigh an otherwise clean text.
-The labelled examples stand in a block-max inverted index: for every block of examples it knows
-each term's largest weight, which bounds the cosine of all examples in the block. Blocks that
-cannot hold one of the nearest are never opened, so the nearest found are exactly the nearest.
-Their labels, weighted by similarity, give the score, and they are its evidence.
+Words, and the beginnings of words (so that inflected forms are recognised), are terms. Texts
+become TF-IDF vectors over all terms of the labelled examples. Each term's weight grows with what it
+tells about the label, so insults count for much and common words for little, but none is left
+out, and a few wrong labels only lower a weight. One more component is the same in every text, so a
+single weak term does not outweigh an otherwise clean text.
+
+A text's cosine with every example is computed: by a matrix product over frequent terms, and from
+an inverted index over all others. The labels of the nearest, weighted by similarity, give the score,
+and they are its evidence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,19 @@ from tablewright.sources.tables import read_table
 
 #: Most labelled rows that the classifier is fitted on, taken by a hash of their id.
 EXAMPLES = 20_000
-#: Most terms selected, those in the most toxic examples first.
-TERMS = 4_096
 #: Bytes of the word beginnings that are terms.
 BEGINNINGS = (4, 5, 6)
-#: Examples in a block of the index.
-BLOCK = 64
-#: Examples that vote on a text.
-NEIGHBOURS = 25
+#: Examples with the average share of toxic ones that are added to those with a term: tames rare terms.
+PRIOR = 30
+#: Weight of the component that all texts have.
+COMMON = 2.0
+#: A term is frequent if more than this share of all pairs of a text and an example have it in common.
+#: This decides on speed alone.
+FREQUENT = 0.0015
+#: Texts that are compared with all examples at once.
+TEXTS = 512
+#: Examples that vote on a text, and those that are given as evidence.
+NEIGHBOURS, EVIDENCE = 25, 5
 
 
 def term_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,90 +58,136 @@ def term_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner[new], term[new], np.diff(np.r_[new, len(term)])
 
 
+def term_weights(toxic: np.ndarray, total: np.ndarray, toxic_examples: int, examples: int) -> np.ndarray:
+    """IDF times the information that a term gives about the label, from the numbers of examples with it."""
+    base = np.clip(toxic_examples / examples, 1e-9, 1 - 1e-9)
+    share = np.clip((toxic + PRIOR * base) / (total + PRIOR), 1e-9, 1 - 1e-9)
+    information = share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base))
+    return (np.log((examples + 1) / (total + 1)) + 1) * np.maximum(information, 0)
+
+
 @dataclass
 class ExampleIndex:
-    """Block-max inverted index over labelled examples; its size is bounded by EXAMPLES and TERMS."""
+    """Inverted index over unit vectors of labelled examples; EXAMPLES bounds their number."""
 
-    terms: np.ndarray  # sorted
-    idf: np.ndarray  # per term, then that of the component that all texts have
-    labels: np.ndarray
     ids: np.ndarray
-    pointers: np.ndarray  # per term and block, where its postings start; the end last
+    labels: np.ndarray
+    terms: np.ndarray  # sorted
+    weights: np.ndarray  # per term
+    pointers: np.ndarray  # per term, where its postings start; the end last
     posting_example: np.ndarray
-    posting_weight: np.ndarray
-    block_max: np.ndarray  # per term and block
+    posting_count: np.ndarray
+    norms: np.ndarray  # per example
+
+    def __post_init__(self) -> None:
+        self.posting_weight = 1 + np.log(self.posting_count.astype(np.float32))
+        self.posting_weight *= np.repeat(self.weights.astype(np.float32), np.diff(self.pointers))
+        self.posting_weight /= self.norms[self.posting_example]
+        self.common = (COMMON / self.norms).astype(np.float32)
+
+    def __getstate__(self) -> dict:
+        """Compressed arrays, as every executor gets a copy; what follows from others is left out."""
+        arrays = {field.name: np.ascontiguousarray(getattr(self, field.name)) for field in fields(self)}
+        return {k: (x.dtype.str, x.nbytes, pa.compress(pa.py_buffer(x), "zstd", asbytes=True)) for k, x in arrays.items()}
+
+    def __setstate__(self, state: dict) -> None:
+        for name, (kind, size, content) in state.items():
+            setattr(self, name, np.frombuffer(pa.decompress(content, size, "zstd"), kind))
+        self.__post_init__()
 
     @classmethod
-    def build(cls, terms: np.ndarray, idf: np.ndarray, examples: list[tuple[int, int, list[int], list[int]]]) -> ExampleIndex:
-        """Index examples (id, label, terms, counts) under sorted ``terms``."""
-        self = cls(terms, idf, *[np.zeros(0)] * 6)
-        vectors = [self.vector(np.array(t, np.int64), np.array(c, np.int64)) for _, _, t, c in examples]
-        # Examples with the same heaviest term stand together, which keeps the bounds tight.
-        order = sorted(range(len(examples)), key=lambda i: (vectors[i][0][np.argmax(vectors[i][1])], examples[i][0]))
-        self.ids = np.array([examples[i][0] for i in order], np.int64)
-        self.labels = np.array([examples[i][1] for i in order], np.float64)
-        blocks = -(-len(order) // BLOCK)
-        place = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
-        term = np.concatenate([vectors[i][0] for i in order] or [np.zeros(0, np.int64)])
-        weight = np.concatenate([vectors[i][1] for i in order] or [np.zeros(0)])
-        cell = term * blocks + place // BLOCK
-        by_cell = np.argsort(cell, kind="stable")
-        self.posting_example, self.posting_weight = place[by_cell], weight[by_cell]
-        self.pointers = np.searchsorted(cell[by_cell], np.arange(len(idf) * blocks + 1))
-        self.block_max = np.zeros(len(idf) * blocks)
-        np.maximum.at(self.block_max, cell, weight)
-        self.block_max = self.block_max.reshape(len(idf), blocks)
-        return self
-
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Unit TF-IDF vector over the selected terms: (term's position, weight)."""
-        place = np.minimum(np.searchsorted(self.terms, terms), max(0, len(self.terms) - 1))
-        known = self.terms[place] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        place = np.r_[place[known], len(self.terms)].astype(np.int64)
-        weight = (1 + np.log(np.r_[counts[known], 1])) * self.idf[place]
-        return place, weight / np.sqrt((weight**2).sum())
-
-    def _open(self, place: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Examples in ``blocks`` that share a term, with their cosines."""
-        cells = (place[:, None] * self.block_max.shape[1] + blocks[None, :]).ravel()
-        sizes = self.pointers[cells + 1] - self.pointers[cells]
-        ends = np.cumsum(sizes)
-        postings = np.repeat(self.pointers[cells] - ends + sizes, sizes) + np.arange(ends[-1])
-        parts = self.posting_weight[postings] * np.repeat(np.repeat(weight, len(blocks)), sizes)
-        examples, group = np.unique(self.posting_example[postings], return_inverse=True)
-        return examples, np.bincount(group, parts)
-
-    def nearest(self, place: np.ndarray, weight: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the largest cosine and these cosines; ties go to the earlier example."""
-        bounds = weight @ self.block_max[place]
-        order = np.argsort(-bounds, kind="stable")
-        first = -(-k // BLOCK) + 1
-        examples, cosines = self._open(place, weight, order[:first])
-        rest = order[first:]
-        if len(examples) >= k:
-            least = np.partition(cosines, -k)[-k]
-            rest = rest[bounds[rest] >= least - 1e-12]
-        if len(rest):
-            more = self._open(place, weight, rest)
-            examples, cosines = np.r_[examples, more[0]], np.r_[cosines, more[1]]
-        best = np.lexsort((examples, -np.round(cosines, 12)))[:k]
-        return examples[best], cosines[best]
-
-    def judge(self, place: np.ndarray, weight: np.ndarray) -> tuple[float, list[dict]]:
-        """Score from 0 to 1, and the five nearest examples; without examples 0 and none."""
-        if not len(self.labels):
-            return 0.0, []
-        examples, cosines = self.nearest(place, weight)
-        votes = cosines**2
-        evidence = [
-            {"doc_id": int(self.ids[i]), "toxic": int(self.labels[i]), "similarity": float(c)}
-            for i, c in zip(examples[:5], cosines[:5], strict=True)
-        ]
-        return float(min(1.0, votes @ self.labels[examples] / votes.sum())), evidence
-
-
-def fit_examples(labelled: DataFrame, examples: int = EXAMPLES, terms: int = TERMS) -> ExampleIndex:
-    """Select terms and index examples from rows of (doc_id long, text, toxic 0 or 1).
+    def build(cls, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> ExampleIndex:
+        """Index examples with ``sizes`` distinct terms each, which stand in a row with their counts."""
+        order = np.argsort(terms, kind="stable")
+        terms = terms[order]
+        example = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), sizes)[order]
+        counts = counts[order]
+        del order
+        first = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]][: len(terms)])
+        pointers = np.r_[first, len(terms)]
+        terms = terms[first]
+        total = np.diff(pointers)
+        toxic = np.add.reduceat(labels.astype(np.int32)[example], first) if len(first) else total
+        weights = term_weights(toxic, total, labels.sum(), len(ids)) if len(ids) else np.zeros(0)
+        squares = np.full(len(ids), COMMON**2)
+        for start in range(0, len(terms), 1 << 16):
+            part = slice(pointers[start], pointers[min(start + (1 << 16), len(terms))])
+            weight = (1 + np.log(counts[part].astype(np.float32))) * np.repeat(weights[start : start + (1 << 16)], total[start : start + (1 << 16)])
+            squares += np.bincount(example[part], weight**2, len(ids))
+        return cls(ids, labels, terms, weights, pointers, example, counts, np.sqrt(squares).astype(np.float32))
+
+    def _postings(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the postings of terms stand, one term after the other, and how many each has."""
+        sizes = self.pointers[place + 1] - self.pointers[place]
+        postings = np.repeat(self.pointers[place] - np.cumsum(sizes) + sizes, sizes)
+        postings += np.arange(len(postings))
+        return postings, sizes
+
+    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Unit vectors: (text's position, term's position, weight) by text, and each text's common component."""
+        owner, term, counts = term_rows(texts)
+        place = np.minimum(np.searchsorted(self.terms, term), max(0, len(self.terms) - 1))
+        known = self.terms[place] == term if len(self.terms) else np.zeros(len(term), bool)
+        owner, place = owner[known], place[known]
+        weight = (1 + np.log(counts[known])) * self.weights[place]
+        norm = np.sqrt(np.bincount(owner, weight**2, len(texts)) + COMMON**2)
+        return owner, place, (weight / norm[owner]).astype(np.float32), (COMMON / norm).astype(np.float32)
+
+    def cosines(self, owner: np.ndarray, place: np.ndarray, weight: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """Cosine of each text, given as by :meth:`vectors`, with each example."""
+        terms, column, uses = np.unique(place, return_inverse=True, return_counts=True)
+        often = uses * (self.pointers[terms + 1] - self.pointers[terms]) > FREQUENT * len(common) * len(self.ids)
+        row = np.where(often, np.cumsum(often) - 1, -1)[column]
+        vectors = np.zeros((len(common), often.sum()), np.float32)
+        vectors[owner[row >= 0], row[row >= 0]] = weight[row >= 0]
+        matrix = np.zeros((often.sum(), len(self.ids)), np.float32)
+        postings, sizes = self._postings(terms[often])
+        matrix[np.repeat(np.arange(len(sizes)), sizes), self.posting_example[postings]] = self.posting_weight[postings]
+        result = vectors @ matrix + common[:, None] * self.common
+        owner, place, weight = owner[row < 0], place[row < 0], weight[row < 0]
+        ends = np.searchsorted(owner, np.arange(len(common) + 1))
+        for text, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
+            if a < b:
+                postings, sizes = self._postings(place[a:b])
+                parts = self.posting_weight[postings] * np.repeat(weight[a:b], sizes)
+                result[text] += np.bincount(self.posting_example[postings], parts, len(self.ids))
+        return result
+
+    def nearest(self, cosines: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """Per text the ``k`` examples with the largest cosine, nearest first, and these cosines."""
+        k = min(k, len(self.ids))
+        best = np.sort(np.argpartition(-cosines, k - 1, axis=1)[:, :k], axis=1)
+        found = np.take_along_axis(cosines, best, 1)
+        order = np.argsort(-found, axis=1, kind="stable")
+        return np.take_along_axis(best, order, 1), np.take_along_axis(found, order, 1).astype(np.float64)
+
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text a score from 0 to 1, its nearest examples and their cosines; without examples 0 and none."""
+        if not len(self.ids):
+            return np.zeros(len(texts)), np.zeros((len(texts), 0), np.int64), np.zeros((len(texts), 0))
+        owner, place, weight, common = self.vectors(texts)
+        # Texts with the same commonest term, mostly of one language, are compared together: they use fewer terms.
+        commonest = np.full(len(texts), -1)
+        np.maximum.at(commonest, owner, (self.pointers[place + 1] - self.pointers[place]) * len(self.terms) + place)
+        order = np.argsort(commonest, kind="stable")
+        owner = np.argsort(order)[owner]
+        by_text = np.argsort(owner, kind="stable")
+        owner, place, weight = owner[by_text], place[by_text], weight[by_text]
+        scores = np.empty(len(texts))
+        shown = min(EVIDENCE, len(self.ids))
+        examples, cosines = np.empty((len(texts), shown), np.int64), np.empty((len(texts), shown))
+        for start in range(0, len(texts), TEXTS):
+            chunk = order[start : start + TEXTS]
+            a, b = np.searchsorted(owner, [start, start + len(chunk)])
+            near, cosine = self.nearest(self.cosines(owner[a:b] - start, place[a:b], weight[a:b], common[chunk]))
+            votes = cosine**2
+            scores[chunk] = np.minimum(1, (votes * self.labels[near]).sum(1) / votes.sum(1))
+            examples[chunk], cosines[chunk] = near[:, :shown], cosine[:, :shown]
+        return scores, examples, cosines
+
+
+def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
+    """Index examples from rows of (doc_id long, text, toxic 0 or 1).
 
     Rows with a null doc_id or label are left out. At most ``examples`` rows take part.
     """
@@ -142,74 +195,47 @@ def fit_examples(labelled: DataFrame, examples: int = EXAMPLES, terms: int = TER
     chosen = staged(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples), "examples")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            owner, term, _ = term_rows(batch["text"])
-            names, group = np.unique(term, return_inverse=True)
-            toxic = np.bincount(group, batch["toxic"].to_numpy()[owner], len(names)).astype(np.int64)
-            total = np.bincount(group, minlength=len(names))
-            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(toxic), pa.array(total)], ["term", "toxic", "total"])
-
-    # The share of toxic examples among those with the term, and the lower end of its confidence interval.
-    share, squared = F.col("toxic") / F.col("total"), 4.0
-    spread = F.sqrt(squared * (share * (1 - share) / F.col("total") + squared / 4 / F.col("total") ** 2))
-    lower = (share + squared / 2 / F.col("total") - spread) / (1 + squared / F.col("total"))
-    selected = (
-        chosen.repartition(2 * chosen.sparkSession.sparkContext.defaultParallelism)
-        .mapInArrow(count, "term long, toxic long, total long")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-        .filter((share >= 0.95) & (lower >= 0.5))
-        .orderBy(F.desc("toxic"), "term")
-        .limit(terms)
-        .select("term", "total")
-        .collect()
-    )
-    selected.sort()
-    names = np.array([row["term"] for row in selected], np.int64)
-    total = chosen.count()
-    idf = np.log((total + 1) / (np.array([row["total"] for row in selected] + [total]) + 1)) + 1
-
-    def restrict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             owner, term, counts = term_rows(batch["text"])
-            known = np.isin(term, names)
-            ends = np.searchsorted(owner[known], np.arange(len(batch) + 1))
-            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x[known])) for x in (term, counts)]
+            ends = pa.array(np.searchsorted(owner, np.arange(len(batch) + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, x) for x in (pa.array(term), pa.array(counts, pa.int32()))]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], *lists], ["doc_id", "toxic", "terms", "counts"])
 
-    rows = chosen.select("doc_id", F.col("toxic").cast("int"), "text").mapInArrow(
-        restrict, "doc_id long, toxic int, terms array<long>, counts array<long>"
+    rows = (
+        chosen.select("doc_id", F.col("toxic").cast("int"), "text")
+        .repartition(2 * chosen.sparkSession.sparkContext.defaultParallelism, "doc_id")
+        .mapInArrow(count, "doc_id long, toxic int, terms array<long>, counts array<int>")
+        .toArrow()
     )
-    return ExampleIndex.build(names, idf, [tuple(row) for row in rows.collect()])
+    ids, labels = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
+    flat = lambda name: np.concatenate([x.flatten().to_numpy() for x in rows[name].chunks] or [np.zeros(0, np.int64)])
+    sizes = np.concatenate([np.diff(x.offsets.to_numpy()) for x in rows["terms"].chunks] or [np.zeros(0, np.int64)])
+    counts = flat("counts")
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    terms = flat("terms")
+    del rows
+    return ExampleIndex.build(ids, labels, sizes, terms, counts)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text_column: str = "text") -> DataFrame:
     """Per row of ``docs``: ``row`` (all its columns), ``score`` from 0 to 1, and ``evidence``.
 
     ``evidence`` has the nearest examples: doc_id, toxic, similarity. A null text counts as empty;
-    an empty text is as likely toxic as the examples without any toxic term.
+    an empty text is as likely toxic as the examples that say least.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
-    kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("similarity", pa.float64())]))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = shared.value
-        known_result: dict[bytes, tuple[float, list[dict]]] = {}
         for batch in slices(batches, "text"):
-            owner, term, counts = term_rows(batch["text"])
-            known = np.isin(term, examples.terms)
-            owner, term, counts = owner[known], term[known], counts[known]
-            ends = np.searchsorted(owner, np.arange(len(batch) + 1))
-            results = []
-            for a, b in zip(ends[:-1], ends[1:], strict=True):
-                key = term[a:b].tobytes() + counts[a:b].tobytes()
-                if key not in known_result:
-                    if len(known_result) > 10_000:
-                        known_result.clear()
-                    known_result[key] = examples.judge(*examples.vector(term[a:b], counts[a:b]))
-                results.append(known_result[key])
-            scores, evidence = pa.array([r[0] for r in results], pa.float64()), pa.array([r[1] for r in results], kind)
-            yield pa.RecordBatch.from_arrays([batch["row"], scores, evidence], ["row", "score", "evidence"])
+            scores, near, cosines = examples.judge(batch["text"])
+            near_ids, labels = examples.ids[near.ravel()], examples.labels[near.ravel()].astype(np.int32)
+            items = pa.StructArray.from_arrays(
+                [pa.array(near_ids, pa.int64()), pa.array(labels), pa.array(cosines.ravel())], ["doc_id", "toxic", "similarity"]
+            )
+            ends = pa.array(np.arange(len(batch) + 1) * near.shape[1], pa.int32())
+            evidence = pa.ListArray.from_arrays(ends, items)
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(scores), evidence], ["row", "score", "evidence"])
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{text_column}`").alias("text"))
     evidence = "array<struct<doc_id: bigint, toxic: int, similarity: double>>"
