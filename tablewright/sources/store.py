@@ -16,6 +16,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,10 @@ def _quoted(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
+#: Parts of a table that is merged by parts, if not given; more suit tables of many terabytes.
+PARTS = 16
+
+
 class TableStore:
     """Publishes DataFrames as versioned Parquet tables under ``root``."""
 
@@ -89,6 +94,57 @@ class TableStore:
                 return self.spark.read.parquet(path)
         return None
 
+    def _part_folders(self, name: str) -> dict[str, str]:
+        """The newest complete folder of each part of table ``name``.
+
+        A version holds the parts that it changed; one whose name ends in ``-all`` replaces the whole table.
+        """
+        context = self.spark.sparkContext
+        hadoop = context._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(self.location(name))
+        files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+        newest: dict[str, str] = {}
+        if files.exists(folder):
+            for version in sorted(status.getPath().getName() for status in files.listStatus(folder)):
+                path = f"{self.location(name)}/{version}"
+                if files.exists(hadoop.Path(f"{path}/_SUCCESS")):
+                    parts = [status.getPath().getName() for status in files.listStatus(hadoop.Path(path))]
+                    newest = {} if version.endswith("-all") else newest
+                    newest |= {part: f"{path}/{part}" for part in parts if part.startswith("part=")}
+        return newest
+
+    def merge_parts(
+        self,
+        name: str,
+        batch: DataFrame,
+        key: str,
+        merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+        parts: int = PARTS,
+        start_empty: bool = False,
+    ) -> DataFrame:
+        """Merge ``batch`` into the parts of table ``name`` that hold its keys, and return the whole table.
+
+        Rows belong to one of ``parts`` by a hash of ``key``; a table keeps the number that it was first written with.
+        ``merge`` gets the stored rows of the touched parts, or None without any, and the batch. Its result becomes the
+        new version of these parts, which readers see once it is complete; all others stay as they are. With
+        ``start_empty`` nothing stored counts. A table has one writer at a time.
+        """
+        folders = {} if start_empty else self._part_folders(name)
+        parts = int(next(iter(folders)).split("of")[1]) if folders else parts
+        number = F.pmod(F.xxhash64(key), F.lit(parts)).cast("string")
+        part = F.concat(number, F.lit(f"of{parts}")).alias("part")
+        touched = {f"part={row[0]}" for row in batch.select(part).distinct().collect()} if folders else set()
+        if touched or not folders:
+            known = [folders[k] for k in sorted(touched & set(folders))]
+            merged = merge(self.spark.read.parquet(*known) if known else None, batch).withColumn("part", part)
+            path = self.fresh_path(name) + ("" if folders else "-all")
+            # Rebalancing writes few files per part and splits parts that are too large for one task.
+            merged.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+            folders = self._part_folders(name)
+            if not folders:
+                return self.spark.createDataFrame([], merged.drop("part").schema)
+        return self.spark.read.parquet(*folders.values())
+
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new version of table ``name`` and return the table.
 

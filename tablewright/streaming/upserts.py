@@ -4,9 +4,10 @@ Each batch is merged with the current table by keeping, per
 ``sales_order_id``, the row with the highest ``revision_number``. The merge is
 a maximum, so it is commutative and idempotent: applying the same rows
 again, in another order or batching, gives the same table, and an old revision
-arriving late never replaces a newer one. Every merge is written as a new
-version of the table (see :class:`tablewright.sources.store.TableStore`), so a
-rerun after a stop, in this session or a later one, starts from the last complete version.
+arriving late never replaces a newer one. A merge writes only the parts of the table that
+hold the batch's orders, as their new version (see
+:meth:`tablewright.sources.store.TableStore.merge_parts`), so a rerun after a stop, in this
+session or a later one, starts from the last complete versions.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def upsert_orders(store: TableStore, name: str, batch: DataFrame, start_empty: bool = False) -> DataFrame:
-    """Merge ``batch`` into the newest version of table ``name`` in ``store`` and return the new version."""
-    current = None if start_empty else store.newest(name)
-    return store.replace(name, merge_latest(current, batch))
+    """Merge ``batch`` into table ``name`` in ``store``; returns it, also as this session's view ``name``."""
+    merged = store.merge_parts(name, batch, ORDER_KEY[0], merge_latest, start_empty=start_empty)
+    merged.createOrReplaceTempView(name)
+    return merged
 
 
 def order_headers_upsert(spark: SparkSession, base_dir: str, tables_folder: str | None = None) -> DataFrame:
