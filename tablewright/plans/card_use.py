@@ -63,10 +63,8 @@ def card_conflicts(valid: DataFrame) -> DataFrame:
     ``valid`` has the eight feed columns; cards and machines are compared as stored text, and a null one
     conflicts with nothing. A transaction that starts the second another ends does not conflict with it.
     """
-    store = TableStore(valid.sparkSession)
-    path = store.fresh_path("card_transactions")
-    valid.select(*FEED_COLUMNS, F.monotonically_increasing_id().alias("id")).write.parquet(path)
-    numbered = valid.sparkSession.read.parquet(path)
+    numbered = valid.select(*FEED_COLUMNS, F.monotonically_increasing_id().alias("id"))
+    numbered = TableStore(valid.sparkSession).staged("card_transactions", numbered)
     # Cards that only ever met one machine need no counting.
     roaming = numbered.groupBy(F.col("cardholder_id").alias("card")).agg(F.min("atm_id").alias("a"), F.max("atm_id").alias("b")).filter("a < b")
     events = _events(numbered).join(roaming.select("card"), "card", "left_semi")

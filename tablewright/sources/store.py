@@ -76,6 +76,12 @@ class TableStore:
         """A new, unused folder for one version of ``name``."""
         return f"{self.location(name)}/{new_version()}"
 
+    def staged(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a new folder and return it as read from there, so that later steps do not repeat its work."""
+        path = self.fresh_path(f"staged/{name}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def newest(self, name: str) -> DataFrame | None:
         """The newest complete version of table ``name`` under this root, or None before the first.
 

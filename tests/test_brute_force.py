@@ -9,10 +9,11 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from tablewright.plans import card_use, cash_demand, daily_series, nearest_rival, product_pairs, review_words
+from tablewright.plans import card_use, cash_demand, daily_series, nearest_rival, product_pairs, profiles, recommendations, review_words
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import FEED_COLUMNS
 from tablewright.streaming import history
+from tests.oracle import assert_same_rows, data_dir
 
 FEED = ", ".join(f"{c} string" for c in FEED_COLUMNS)
 
@@ -162,3 +163,37 @@ def test_orders_as_of_a_day(spark):
     as_of = lambda day: sorted((r.sales_order_id, r.status) for r in history.orders_as_of(revisions, F.lit(dt.datetime(2021, 1, day)).cast("timestamp_ntz")).collect())
     assert [as_of(1), as_of(8), as_of(9)] == [[(1, 1)], [(1, 1), (2, 1)], [(1, 5), (2, 1)]]
     assert sorted((r.sales_order_id, r.revision_number, r.changed) for r in revisions.collect()) == [(1, 1, []), (1, 4, ["status"]), (2, 1, [])]
+
+
+def test_recommendations_learn_shared_tastes(spark):
+    rng = random.Random(1)
+    # Two kinds of reviewers like opposite kinds of businesses.
+    rows = [(f"u{u}", f"b{b}", 5 if u % 2 == b % 2 else 1) for u in range(60) for b in range(40) if rng.random() < 0.5]
+    reviews = spark.createDataFrame([(f"r{i}", *row) for i, row in enumerate(rows + rows[:9])], "review_id string, user_id string, business_id string, stars int")
+    places = [(f"b{b}", "Marlow Bay" if b < 30 else " marlow bay ", f"B{b}", int(b != 3)) for b in range(40)] + [("b99", "Elsewhere", "B99", 1)]
+    businesses = spark.createDataFrame(places, "business_id string, city string, name string, is_open int")
+    ratings = spark.createDataFrame(rows, "user_id string, business_id string, stars int")
+    error, of_the_mean = recommendations.held_out_error(ratings)
+    assert error < of_the_mean / 2
+    found = recommendations.recommend(reviews, businesses).collect()
+    seen = {row[:2] for row in rows}
+    assert len({r.user_id for r in found}) == 60 and not {(r.user_id, r.business_id) for r in found} & seen
+    assert not {"b3", "b99"} & {r.business_id for r in found}
+    first = [r for r in found if r["rank"] == 1]
+    assert sum(int(r.user_id[1:]) % 2 == int(r.business_id[1:]) % 2 for r in first) >= 0.95 * len(first)
+    assert recommendations.recommend(reviews.limit(0), businesses).count() == 0
+
+
+def test_profiles_are_kept_from_run_to_run(spark):
+    tables = ("ship_methods", "epi_cases")
+    found = profiles.raw_table_profile(spark, data_dir("odd"), tables)
+    assert_same_rows(found, data_dir("odd"), profiles.RAW_TABLE_PROFILE_SQL)
+    before = spark.table("raw_table_profiles").count()
+    profiles.raw_table_profile(spark, data_dir("odd"), tables)
+    assert spark.table("raw_table_profiles").count() == before + 12
+    empty = profiles.profile("none", spark.createDataFrame([], "a int, `b c` array<string>")).collect()
+    assert sorted(map(tuple, empty)) == [("none", "a", 0, 0, 0, *[None] * 5), ("none", "b c", 0, 0, 0, *[None] * 5)]
+    odd = spark.createDataFrame([(0.0, ["x"]), (-0.0, ["x"]), (None, []), (2.0, None)], "a double, b array<string>")
+    assert sorted((r.column_name, r.nulls, r.distinct_values, r.mean_number) for r in profiles.profile("odd", odd).collect()) == [
+        ("a", 1, 2, 2 / 3), ("b", 1, 2, None),
+    ]
