@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.llm.staging import slices, with_field
 from tablewright.llm.tokens import SPLIT_PATTERN, rank_file, read_ranks
-from tablewright.llm.words import mix, positional_hashes, text_bytes
+from tablewright.llm.words import mix, byte_hashes, text_bytes
 from tablewright.sources.tables import read_table
 
 #: Distinct pre-tokens whose merges a worker remembers, at most twice as many.
@@ -84,6 +84,7 @@ class BytePairs:
         slots = self.whole.slots(keys)
         self.slot_key = np.zeros(len(keys), np.uint64)
         self.slot_key[slots] = keys
+        self.slot_token = [tokens[i] for i in np.argsort(slots).tolist()]
         self.slot_rank = np.zeros(len(keys), np.int64)
         self.slot_rank[slots] = list(self.ranks.values())
         # All tokens' bytes in a row by id, for decoding many ids at once.
@@ -94,8 +95,8 @@ class BytePairs:
         self.token_start = np.cumsum(self.token_size) - self.token_size
         self.split = regex.compile(SPLIT_PATTERN)
         # Merges done lately and before; what is not asked for again is forgotten.
-        self.recent: dict[int, array] = {}
-        self.older: dict[int, array] = {}
+        self.recent: dict[str, array] = {}
+        self.older: dict[str, array] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a pre-token by merging: a heap of pairs over the linked list of its parts."""
@@ -140,13 +141,17 @@ class BytePairs:
             bounds.append(len(pieces))
         if not pieces:
             return np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
-        column = pa.array(pieces, pa.large_string())
-        keys, first, place = np.unique(_hashes(column), return_index=True, return_inverse=True)
+        column = pa.array(pieces, pa.large_string()).dictionary_encode()
+        place, distinct = column.indices.to_numpy(), column.dictionary.to_pylist()
+        keys = _hashes(column.dictionary)
         slots = self.whole.slots(keys)
         known = self.slot_key[slots] == keys
+        # Equal hashes alone do not make a token.
+        for i in np.flatnonzero(known).tolist():
+            known[i] = self.slot_token[slots[i]] == distinct[i].encode()
         counts = np.ones(len(keys), np.int64)
         rest = np.flatnonzero(~known)
-        merged = self._merged(keys[rest], [pieces[i] for i in first[rest]])
+        merged = self._merged([distinct[i] for i in rest.tolist()])
         counts[rest] = [len(ids) for ids in merged]
         starts = np.concatenate([[0], np.cumsum(counts)])
         ids = np.empty(starts[-1], np.int64)
@@ -159,16 +164,16 @@ class BytePairs:
         out = ids[np.repeat(starts[place] - (ends - lengths), lengths) + np.arange(ends[-1])]
         return out, np.concatenate([[0], ends])[bounds]
 
-    def _merged(self, keys: np.ndarray, pieces: list[str]) -> list[array]:
+    def _merged(self, pieces: list[str]) -> list[array]:
         found = []
-        for key, piece in zip(keys.tolist(), pieces, strict=True):
-            ids = self.recent.get(key)
+        for piece in pieces:
+            ids = self.recent.get(piece)
             if ids is None:
-                ids = self.older.get(key)
+                ids = self.older.get(piece)
                 if ids is None:
                     ids = array("i", self.merge(piece.encode()))
                 if len(piece) <= 64:
-                    self.recent[key] = ids
+                    self.recent[piece] = ids
                 if len(self.recent) >= REMEMBERED:
                     self.recent, self.older = {}, self.recent
             found.append(ids)
@@ -185,7 +190,7 @@ class BytePairs:
 
 def _hashes(pieces: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(pieces)
-    return positional_hashes(data, offsets[:-1], offsets[1:])
+    return byte_hashes(data, offsets[:-1], offsets[1:])
 
 
 @lru_cache(maxsize=1)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.staging import slices, staged
-from tablewright.llm.words import positional_hashes, word_bounds
+from tablewright.llm.words import byte_hashes, word_bounds
 from tablewright.sources.tables import read_table
 
 #: Latent states.
@@ -43,7 +43,7 @@ def words_and_endings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     data, starts, ends, first = word_bounds(texts)
     last = data[ends - 1].astype(np.int64)
     previous = np.where(ends - starts > 1, data[ends - 2], 0)
-    return positional_hashes(data, starts, ends).view(np.int64), (last * 257 + previous * 31) % ENDINGS, first
+    return byte_hashes(data, starts, ends).view(np.int64), (last * 257 + previous * 31) % ENDINGS, first
 
 
 def count_words(texts: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.staging import slices, staged
-from tablewright.llm.words import positional_hashes, word_bounds
+from tablewright.llm.words import byte_hashes, word_bounds
 from tablewright.sources.tables import read_table
 
 #: Most labelled rows that the classifier is fitted on, taken by a hash of their id.
@@ -46,10 +46,10 @@ def term_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct terms: (text's position, term, count), sorted by text, then term."""
     data, starts, ends, first = word_bounds(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
-    terms, owners = [positional_hashes(data, starts, ends)], [owner]
+    terms, owners = [byte_hashes(data, starts, ends)], [owner]
     for size in BEGINNINGS:
         long = ends - starts > size
-        terms.append(positional_hashes(data, starts[long], starts[long] + size))
+        terms.append(byte_hashes(data, starts[long], starts[long] + size))
         owners.append(owner[long])
     term, owner = np.concatenate(terms).view(np.int64), np.concatenate(owners)
     order = np.lexsort((term, owner))

@@ -7,20 +7,19 @@ bytes in UTF-8, so the work runs on the bytes of a batch at once.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-#: Odd multiplier of the positional word hash; its inverse modulo 2**64 shifts a hash to position 0.
+#: Odd multiplier that joins the hashes of neighbouring words.
 BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
-#: Bytes hashed in one go: bounds the working memory of a batch of any size.
-SLICE_BYTES = 1 << 20
+#: Words of more bytes are hashed one by one.
+LONG = 64
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
-_BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -32,12 +31,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    steps = np.full(count, base, np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
-
-
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and each text's start with the end last; null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -66,29 +59,28 @@ def word_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in text order, and the position of each text's first word with the end last."""
     data, starts, ends, first = word_bounds(texts)
-    return positional_hashes(data, starts, ends), first
-
-
-def positional_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each byte string ``data[start:end]``; the strings lie in order and do not overlap."""
-    hashes = np.empty(len(starts), np.uint64)
-    first = 0
-    while first < len(starts):
-        origin = starts[first]
-        last = max(first + 1, int(np.searchsorted(ends, origin + SLICE_BYTES, "right")))
-        stop = int(ends[last - 1] - origin)
-        powers, inverses = (_POWERS, _INVERSES) if stop <= SLICE_BYTES else (_powers(BASE, stop), _powers(INVERSE, stop))
-        sums = np.zeros(stop + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data[origin : origin + stop]] * powers[:stop], out=sums[1:])
-        begin = starts[first:last] - origin
-        # Shift each string's sum to position 0; an empty string's sum is 0.
-        hashes[first:last] = (sums[ends[first:last] - origin] - sums[begin]) * inverses[np.minimum(begin, stop - 1)]
-        first = last
-    return mix(hashes)
-
-
-_POWERS = _powers(BASE, SLICE_BYTES)
-_INVERSES = _powers(INVERSE, SLICE_BYTES)
+    return byte_hashes(data, starts, ends), first
+
+
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each byte string ``data[start:end]``: eight bytes at a time are mixed into what came before."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    # Eight bytes as one number, from every position on.
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    sizes = ends - starts
+    hashes = mix(sizes.astype(np.uint64) * BASE + np.uint64(1))
+    left = np.flatnonzero((sizes > 0) & (sizes <= LONG))
+    for done in range(0, LONG, 8):
+        left = left[sizes[left] > done]
+        if not len(left):
+            break
+        spare = np.maximum(0, 8 - (sizes[left] - done)).astype(np.uint64) * np.uint64(8)
+        # Shifting drops the bytes after the end.
+        hashes[left] = mix((hashes[left] ^ (eights[starts[left] + done] << spare)) * BASE)
+    for place in np.flatnonzero(sizes > LONG).tolist():
+        digest = hashlib.blake2b(data[starts[place] : ends[place]].tobytes(), digest_size=8).digest()
+        hashes[place] = int.from_bytes(digest, "little")
+    return hashes
 
 
 def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
