@@ -15,7 +15,7 @@ from tablewright.llm.near_copies import drop_near_copies
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.secret_scan import redact_secrets
 from tablewright.llm.staging import staged
-from tablewright.llm.tokens import rank_file
+from tablewright.llm.tokens import added_tokens, rank_file
 from tablewright.llm.toxicity import fit_labels, score_toxicity
 from tablewright.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place all documents in training sequences, one row per piece."""
-    return pack_documents(docs, rank_file())
+    return pack_documents(docs, rank_file(), added=added_tokens())
 
 
 STAGES = [

@@ -5,14 +5,15 @@ pieces need no packing. All other pieces are dealt to partitions, and each parti
 own by best-fit decreasing. Dual-feasible functions give a lower bound on the number of
 sequences that the partition's pieces need. A partition that meets its bound is certified and
 final. The others keep their full sequences and exchange the pieces of the rest: these are dealt
-anew, over half as many partitions for their number, and packed again, until all is certified or
-nothing is gained.
+anew, over half as many partitions for their number as long as a task can hold them, and packed
+again, until all is certified or nothing is gained.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.tokens import encoding, rank_file
+from tablewright.llm.tokens import added_tokens, encoding, rank_file
 from tablewright.llm.staging import slices, staged
 from tablewright.sources.tables import read_table
 
@@ -29,25 +30,25 @@ from tablewright.sources.tables import read_table
 CAPACITY = 2048
 #: Token that ends each document.
 END_ID = 0
-#: Pieces that one task packs, about; the number doubles with each exchange.
-PIECES_PER_PARTITION = 32_768
-#: Most times that pieces are exchanged.
-ROUNDS = 4
+#: Pieces that one task packs at first, about, and at most; the number doubles with each exchange.
+PIECES_PER_PARTITION, MOST_PIECES = 32_768, 1 << 20
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, added: dict[str, int] | None = None) -> DataFrame:
     """Token pieces of each row of (doc_id, text): (doc_id, piece, start, length, ids_crc32).
 
+    ``added`` has strings that are one token wherever they occur, with their ids.
+
     A document's ids end with :data:`END_ID`, so a null or empty text has one id. If it is longer
     than ``capacity``, the first piece takes what does not fill a sequence and all others are full.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoding(ranks)
+        coder = encoding(ranks, tuple((added or {}).items()))
         for batch in slices(batches, "text"):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = np.array([*coder.encode_ordinary(text or ""), END_ID], "<u4")
+                ids = np.array([*coder.encode(text or "", allowed_special="all"), END_ID], "<u4")
                 bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [
                     (doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(bounds, bounds[1:]))
@@ -127,7 +128,7 @@ def _pack(pieces: DataFrame, turn: int, capacity: int, pieces_per_partition: int
         certified = len(free) <= lower_bound(lengths, capacity)
         part = TaskContext.get().partitionId()
         yield rows.assign(
-            sequence_id=((turn << 24 | part) << 32) + bins, offset=offsets, settled=certified | (free[bins] == 0)
+            sequence_id=((turn << 20 | part) << 22) + bins, offset=offsets, settled=certified | (free[bins] == 0)
         )
 
     schema = "key long, length long, sequence_id long, offset long, settled boolean"
@@ -135,43 +136,41 @@ def _pack(pieces: DataFrame, turn: int, capacity: int, pieces_per_partition: int
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, pieces_per_partition: int = PIECES_PER_PARTITION, rounds: int = ROUNDS
+    pieces: DataFrame, capacity: int = CAPACITY, pieces_per_partition: int = PIECES_PER_PARTITION, rounds: int | None = None
 ) -> DataFrame:
     """Place pieces (key long, length long) in sequences: (key, sequence_id, offset).
 
     Keys must be distinct and not negative, lengths between 1 and ``capacity``. Sequences have no
-    gaps. An empty input gives no rows.
+    gaps. Pieces are exchanged until nothing is gained, or ``rounds`` times at most. An empty input gives no rows.
     """
     full = F.col("length") == capacity
     placed = pieces.filter(full).select("key", (-F.col("key") - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     sequences = F.count(F.when(F.col("offset") == 0, 1))
     packed = _pack(pieces.filter(~full), 0, capacity, pieces_per_partition)
-    for turn in range(1, rounds + 1):
+    for turn in count(1) if rounds is None else range(1, rounds + 1):
         placed = placed.unionByName(packed.filter("settled").select("key", "sequence_id", "offset"))
         packed = packed.filter("not settled")
-        parts, before = packed.agg(F.countDistinct(F.shiftright("sequence_id", 32)), sequences).first()
+        parts, before = packed.agg(F.countDistinct(F.shiftright("sequence_id", 22)), sequences).first()
         if parts < 2:
             break
-        again = _pack(packed, turn, capacity, pieces_per_partition << turn)
+        size = max(pieces_per_partition, min(pieces_per_partition << turn, MOST_PIECES))
+        again = _pack(packed, turn, capacity, size)
         if again.agg(sequences).first()[0] >= before:
             break
         packed = again
     return placed.unionByName(packed.select("key", "sequence_id", "offset"))
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenize and pack rows of (doc_id, text).
+def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, added: dict[str, int] | None = None) -> DataFrame:
+    """Tokenize, with ``added`` tokens as in :func:`token_pieces`, and pack rows of (doc_id, text).
 
     Returns per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset. Rows with
     the same or a null doc_id are separate documents.
     """
-    pieces = staged(token_pieces(docs, ranks, capacity).withColumn("key", F.monotonically_increasing_id()), "pieces")
+    pieces = staged(token_pieces(docs, ranks, capacity, added).withColumn("key", F.monotonically_increasing_id()), "pieces")
     return pieces.join(pack_pieces(pieces, capacity), "key").drop("key")
 
 
-def packed_documents(spark: SparkSession, base_dir: str, ranks_path: str | None = None) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens, one row per piece.
-
-    ``ranks_path`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
-    """
-    return pack_documents(read_table(spark, base_dir, "documents"), rank_file(ranks_path))
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens, one row per piece."""
+    return pack_documents(read_table(spark, base_dir, "documents"), rank_file(), added=added_tokens())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import os
 from functools import lru_cache
 
@@ -25,8 +26,14 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
-@lru_cache(maxsize=1)
-def encoding(content: bytes) -> tiktoken.Encoding:
-    """Tokenizer over the content of a rank file; a worker builds it once."""
+def added_tokens(path: str | None = None, name: str = "byte_bpe_50k.json") -> dict[str, int]:
+    """Tokens that a tokenizer file adds to its vocabulary, with their ids; each stands whole wherever it occurs in a text."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+@lru_cache(maxsize=2)
+def encoding(content: bytes, added: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
+    """Tokenizer over the content of a rank file and ``added`` tokens; a worker builds it once."""
     name = hashlib.sha256(content).hexdigest()
-    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(content), special_tokens={})
+    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(content), special_tokens=dict(added))

@@ -1,4 +1,4 @@
-"""Toxicity by the nearest labelled examples.
+"""Toxicity by the nearest labelled examples, found by a block-max inverted index.
 
 Words, and the beginnings of words (so that inflected forms are recognised), are terms. Texts
 become TF-IDF vectors over all terms of the labelled examples. Each term's weight grows with what it
@@ -6,15 +6,16 @@ tells about the label, so insults count for much and common words for little, bu
 out, and a few wrong labels only lower a weight. One more component is the same in every text, so a
 single weak term does not outweigh an otherwise clean text.
 
-A text's cosine with every example is computed: by a matrix product over frequent terms, and from
-an inverted index over all others. The labels of the nearest, weighted by similarity, give the score,
-and they are its evidence.
+Examples stand in blocks of similar length of vector. Each term's largest weight in a block bounds a
+text's cosine with all examples of the block by one sum. Exact cosines are computed only in blocks whose
+bound reaches the nearest examples found so far. The labels of the nearest, weighted by similarity, give
+the score, and they are its evidence.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,15 @@ BEGINNINGS = (4, 5, 6)
 PRIOR = 30
 #: Weight of the component that all texts have.
 COMMON = 2.0
+#: Most terms of all examples together, each counted once per text; bounds the index whatever their length.
+TERMS = 40_000_000
+#: Examples in a block, and those whose weights stand in memory as a matrix.
+BLOCK, PART = 64, 2048
 #: A term is frequent if more than this share of all pairs of a text and an example have it in common.
 #: This decides on speed alone.
 FREQUENT = 0.0015
-#: Texts that are compared with all examples at once.
-TEXTS = 512
+#: Texts that are compared with the examples at once.
+TEXTS = 1024
 #: Examples that vote on a text, and those that are given as evidence.
 NEIGHBOURS, EVIDENCE = 25, 5
 
@@ -52,7 +57,8 @@ def term_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         terms.append(byte_hashes(data, starts[long], starts[long] + size))
         owners.append(owner[long])
     term, owner = np.concatenate(terms).view(np.int64), np.concatenate(owners)
-    order = np.lexsort((term, owner))
+    order = np.argsort(term)
+    order = order[np.argsort(owner[order].astype(np.min_scalar_type(len(texts))), kind="stable")]
     term, owner = term[order], owner[order]
     new = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (owner[1:] != owner[:-1])][: len(term)])
     return owner[new], term[new], np.diff(np.r_[new, len(term)])
@@ -66,55 +72,66 @@ def term_weights(toxic: np.ndarray, total: np.ndarray, toxic_examples: int, exam
     return (np.log((examples + 1) / (total + 1)) + 1) * np.maximum(information, 0)
 
 
-@dataclass
 class ExampleIndex:
-    """Inverted index over unit vectors of labelled examples; EXAMPLES bounds their number."""
+    """Unit vectors of labelled examples with a block-max inverted index; EXAMPLES and TERMS bound its size.
+
+    It travels as compressed arrays, which are unpacked on first use: the driver only passes them on.
+    """
 
     ids: np.ndarray
     labels: np.ndarray
+    norms: np.ndarray  # per example, ascending
     terms: np.ndarray  # sorted
     weights: np.ndarray  # per term
     pointers: np.ndarray  # per term, where its postings start; the end last
-    posting_example: np.ndarray
-    posting_count: np.ndarray
-    norms: np.ndarray  # per example
+    examples: np.ndarray  # the postings' examples, ascending within a term
+    counts: np.ndarray
 
-    def __post_init__(self) -> None:
-        self.posting_weight = 1 + np.log(self.posting_count.astype(np.float32))
-        self.posting_weight *= np.repeat(self.weights.astype(np.float32), np.diff(self.pointers))
-        self.posting_weight /= self.norms[self.posting_example]
-        self.common = (COMMON / self.norms).astype(np.float32)
+    def __init__(self, packed: bytes):
+        self.packed = packed
 
     def __getstate__(self) -> dict:
-        """Compressed arrays, as every executor gets a copy; what follows from others is left out."""
-        arrays = {field.name: np.ascontiguousarray(getattr(self, field.name)) for field in fields(self)}
-        return {k: (x.dtype.str, x.nbytes, pa.compress(pa.py_buffer(x), "zstd", asbytes=True)) for k, x in arrays.items()}
-
-    def __setstate__(self, state: dict) -> None:
-        for name, (kind, size, content) in state.items():
-            setattr(self, name, np.frombuffer(pa.decompress(content, size, "zstd"), kind))
-        self.__post_init__()
+        return {"packed": self.packed}
+
+    def __getattr__(self, name: str):
+        if name not in (*ExampleIndex.__annotations__, "values"):
+            raise AttributeError(name)
+        for key, (kind, size, content) in pickle.loads(self.packed).items():
+            setattr(self, key, np.frombuffer(pa.decompress(content, size, "zstd"), kind))
+        self.values = 1 + np.log(self.counts.astype(np.float32))
+        self.values *= np.repeat(self.weights.astype(np.float32), np.diff(self.pointers))
+        self.values /= self.norms[self.examples]
+        return self.__dict__[name]
 
     @classmethod
     def build(cls, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> ExampleIndex:
         """Index examples with ``sizes`` distinct terms each, which stand in a row with their counts."""
         order = np.argsort(terms, kind="stable")
-        terms = terms[order]
-        example = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), sizes)[order]
-        counts = counts[order]
+        terms, counts = terms[order], counts[order]
+        examples = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), sizes)[order]
         del order
         first = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]][: len(terms)])
         pointers = np.r_[first, len(terms)]
-        terms = terms[first]
-        total = np.diff(pointers)
-        toxic = np.add.reduceat(labels.astype(np.int32)[example], first) if len(first) else total
+        terms, total = terms[first], np.diff(pointers)
+        toxic = np.add.reduceat(labels.astype(np.int32)[examples], first) if len(first) else total
         weights = term_weights(toxic, total, labels.sum(), len(ids)) if len(ids) else np.zeros(0)
-        squares = np.full(len(ids), COMMON**2)
-        for start in range(0, len(terms), 1 << 16):
-            part = slice(pointers[start], pointers[min(start + (1 << 16), len(terms))])
-            weight = (1 + np.log(counts[part].astype(np.float32))) * np.repeat(weights[start : start + (1 << 16)], total[start : start + (1 << 16)])
-            squares += np.bincount(example[part], weight**2, len(ids))
-        return cls(ids, labels, terms, weights, pointers, example, counts, np.sqrt(squares).astype(np.float32))
+        values = (1 + np.log(counts.astype(np.float32))) * np.repeat(weights.astype(np.float32), total)
+        norms = np.sqrt(np.bincount(examples, values**2, len(ids)) + COMMON**2).astype(np.float32)
+        # Number the examples by length of vector, and sort each term's by number.
+        order = np.lexsort((ids, norms))
+        number = np.empty(len(ids), examples.dtype)
+        number[order] = np.arange(len(ids))
+        examples = number[examples]
+        by_example = np.argsort(examples, kind="stable")
+        owner = np.repeat(np.arange(len(terms), dtype=np.int32), total)[by_example]
+        by_term = by_example[np.argsort(owner, kind="stable")]
+        counts = counts[by_term]
+        arrays = {
+            "ids": ids[order], "labels": labels[order], "norms": norms[order], "terms": terms, "weights": weights,
+            "pointers": pointers, "examples": examples[by_term], "counts": counts.astype(np.min_scalar_type(counts.max(initial=0))),
+        }
+        pack = lambda x: (x.dtype.str, x.nbytes, pa.compress(pa.py_buffer(np.ascontiguousarray(x)), "zstd", asbytes=True))
+        return cls(pickle.dumps({name: pack(x) for name, x in arrays.items()}))
 
     def _postings(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the postings of terms stand, one term after the other, and how many each has."""
@@ -133,63 +150,72 @@ class ExampleIndex:
         norm = np.sqrt(np.bincount(owner, weight**2, len(texts)) + COMMON**2)
         return owner, place, (weight / norm[owner]).astype(np.float32), (COMMON / norm).astype(np.float32)
 
-    def cosines(self, owner: np.ndarray, place: np.ndarray, weight: np.ndarray, common: np.ndarray) -> np.ndarray:
-        """Cosine of each text, given as by :meth:`vectors`, with each example."""
+    def nearest(self, texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per text the ``k`` examples with the largest cosine, nearest first and of equals the smaller id, and these cosines."""
+        owner, place, weight, common = self.vectors(texts)
         terms, column, uses = np.unique(place, return_inverse=True, return_counts=True)
-        often = uses * (self.pointers[terms + 1] - self.pointers[terms]) > FREQUENT * len(common) * len(self.ids)
+        often = uses * (self.pointers[terms + 1] - self.pointers[terms]) > FREQUENT * len(texts) * len(self.ids)
         row = np.where(often, np.cumsum(often) - 1, -1)[column]
-        vectors = np.zeros((len(common), often.sum()), np.float32)
+        vectors = np.zeros((len(texts), often.sum()), np.float32)
         vectors[owner[row >= 0], row[row >= 0]] = weight[row >= 0]
-        matrix = np.zeros((often.sum(), len(self.ids)), np.float32)
-        postings, sizes = self._postings(terms[often])
-        matrix[np.repeat(np.arange(len(sizes)), sizes), self.posting_example[postings]] = self.posting_weight[postings]
-        result = vectors @ matrix + common[:, None] * self.common
+        # Rare terms have few postings, so their share of each cosine is computed outright.
+        cosines = common[:, None] * (COMMON / self.norms)
         owner, place, weight = owner[row < 0], place[row < 0], weight[row < 0]
-        ends = np.searchsorted(owner, np.arange(len(common) + 1))
+        ends = np.searchsorted(owner, np.arange(len(texts) + 1))
         for text, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
-            if a < b:
-                postings, sizes = self._postings(place[a:b])
-                parts = self.posting_weight[postings] * np.repeat(weight[a:b], sizes)
-                result[text] += np.bincount(self.posting_example[postings], parts, len(self.ids))
-        return result
-
-    def nearest(self, cosines: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Per text the ``k`` examples with the largest cosine, nearest first, and these cosines."""
-        k = min(k, len(self.ids))
-        best = np.sort(np.argpartition(-cosines, k - 1, axis=1)[:, :k], axis=1)
-        found = np.take_along_axis(cosines, best, 1)
-        order = np.argsort(-found, axis=1, kind="stable")
-        return np.take_along_axis(best, order, 1), np.take_along_axis(found, order, 1).astype(np.float64)
+            postings, sizes = self._postings(place[a:b])
+            cosines[text] += np.bincount(self.examples[postings], self.values[postings] * np.repeat(weight[a:b], sizes), len(self.ids))
+        postings, sizes = self._postings(terms[often])
+        # The first part is short, as nothing is ruled out before it.
+        edges = [0, *range(PART // 4, len(self.ids), PART), len(self.ids)]
+        part = (np.searchsorted(edges, np.arange(len(self.ids)), "right") - 1).astype(np.uint16)[self.examples[postings]]
+        order = np.argsort(part, kind="stable")
+        rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+        postings = postings[order]
+        ends = np.searchsorted(part[order], np.arange(len(edges)))
+        least = np.full(len(texts), -1, np.float32)
+        for start, stop, a, b in zip(edges[:-1], edges[1:], ends[:-1], ends[1:], strict=True):
+            own = cosines[:, start:stop]
+            blocks = -(-own.shape[1] // BLOCK)
+            matrix = np.zeros((len(sizes), blocks * BLOCK), np.float32)
+            matrix[rows[a:b], self.examples[postings[a:b]] - start] = self.values[postings[a:b]]
+            firsts = np.arange(0, own.shape[1], BLOCK)
+            bounds = vectors @ matrix.reshape(len(sizes), blocks, BLOCK).max(2) + np.maximum.reduceat(own, firsts, axis=1)
+            # The margin covers the rounding of both sums.
+            hopeful = bounds >= least[:, None] - 1e-5
+            for block, first in enumerate(firsts.tolist()):
+                near = np.flatnonzero(hopeful[:, block])
+                here = slice(first, min(first + BLOCK, own.shape[1]))
+                own[near, here] += vectors[near] @ matrix[:, here]
+                own[np.flatnonzero(~hopeful[:, block]), here] = -1
+            # Another look at the nearest pays where much was compared.
+            much = np.flatnonzero(hopeful.mean(1) > 0.2)
+            if len(much) and own.shape[1] >= k:
+                least[much] = np.maximum(least[much], np.partition(own[much], -k, axis=1)[:, -k])
+        best = np.empty((len(texts), k), np.int64)
+        for text, limit in enumerate(least):
+            chosen = np.flatnonzero(cosines[text] >= limit)
+            best[text] = chosen[np.lexsort((self.ids[chosen], -cosines[text, chosen]))[:k]]
+        return best, np.take_along_axis(cosines, best, 1).astype(np.float64)
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text a score from 0 to 1, its nearest examples and their cosines; without examples 0 and none."""
-        if not len(self.ids):
-            return np.zeros(len(texts)), np.zeros((len(texts), 0), np.int64), np.zeros((len(texts), 0))
-        owner, place, weight, common = self.vectors(texts)
-        # Texts with the same commonest term, mostly of one language, are compared together: they use fewer terms.
-        commonest = np.full(len(texts), -1)
-        np.maximum.at(commonest, owner, (self.pointers[place + 1] - self.pointers[place]) * len(self.terms) + place)
-        order = np.argsort(commonest, kind="stable")
-        owner = np.argsort(order)[owner]
-        by_text = np.argsort(owner, kind="stable")
-        owner, place, weight = owner[by_text], place[by_text], weight[by_text]
-        scores = np.empty(len(texts))
         shown = min(EVIDENCE, len(self.ids))
-        examples, cosines = np.empty((len(texts), shown), np.int64), np.empty((len(texts), shown))
-        for start in range(0, len(texts), TEXTS):
-            chunk = order[start : start + TEXTS]
-            a, b = np.searchsorted(owner, [start, start + len(chunk)])
-            near, cosine = self.nearest(self.cosines(owner[a:b] - start, place[a:b], weight[a:b], common[chunk]))
-            votes = cosine**2
-            scores[chunk] = np.minimum(1, (votes * self.labels[near]).sum(1) / votes.sum(1))
-            examples[chunk], cosines[chunk] = near[:, :shown], cosine[:, :shown]
+        scores, examples, cosines = np.zeros(len(texts)), np.empty((len(texts), shown), np.int64), np.empty((len(texts), shown))
+        for start in range(0, len(texts) if len(self.ids) else 0, TEXTS):
+            near, found = self.nearest(texts.slice(start, TEXTS), min(NEIGHBOURS, len(self.ids)))
+            here = slice(start, start + len(near))
+            votes = found**2
+            scores[here] = np.minimum(1, (votes * self.labels[near]).sum(1) / votes.sum(1))
+            examples[here], cosines[here] = near[:, :shown], found[:, :shown]
         return scores, examples, cosines
 
 
 def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
     """Index examples from rows of (doc_id long, text, toxic 0 or 1).
 
-    Rows with a null doc_id or label are left out. At most ``examples`` rows take part.
+    Rows with a null doc_id or label are left out. At most ``examples`` rows take part, and fewer if these have more than
+    :data:`TERMS` terms. One task builds the index, whose size these bounds limit.
     """
     chosen = labelled.filter("doc_id is not null and toxic is not null").select("doc_id", "text", "toxic")
     chosen = staged(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples), "examples")
@@ -205,16 +231,26 @@ def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
         chosen.select("doc_id", F.col("toxic").cast("int"), "text")
         .repartition(2 * chosen.sparkSession.sparkContext.defaultParallelism, "doc_id")
         .mapInArrow(count, "doc_id long, toxic int, terms array<long>, counts array<int>")
-        .toArrow()
     )
-    ids, labels = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
-    flat = lambda name: np.concatenate([x.flatten().to_numpy() for x in rows[name].chunks] or [np.zeros(0, np.int64)])
-    sizes = np.concatenate([np.diff(x.offsets.to_numpy()) for x in rows["terms"].chunks] or [np.zeros(0, np.int64)])
-    counts = flat("counts")
-    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-    terms = flat("terms")
-    del rows
-    return ExampleIndex.build(ids, labels, sizes, terms, counts)
+    rows = staged(rows, "example-terms")
+    size, number = rows.agg(F.sum(F.size("terms")), F.count("*")).first()
+    if (size or 0) > TERMS:
+        rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(int(number * TERMS / size))
+
+    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[] for _ in range(5)]
+        for batch in batches:
+            lists = batch["terms"], batch["counts"]
+            columns = [batch["doc_id"], batch["toxic"], lists[0].value_lengths(), lists[0].flatten(), lists[1].flatten()]
+            for part, column, kind in zip(parts, columns, (np.int64, np.int8, np.int32, np.int64, np.int32), strict=True):
+                part.append(column.to_numpy().astype(kind))
+        arrays = []
+        for part, kind in zip(parts, (np.int64, np.int8, np.int32, np.int64, np.int32), strict=True):
+            arrays.append(np.concatenate([np.zeros(0, kind), *part]))
+            part.clear()
+        yield pa.RecordBatch.from_arrays([pa.array([ExampleIndex.build(*arrays).packed], pa.binary())], ["index"])
+
+    return ExampleIndex(rows.repartition(1).mapInArrow(build, "index binary").toArrow()["index"][0].as_py())
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text_column: str = "text") -> DataFrame:
@@ -251,8 +287,8 @@ def fit_labels(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     """Fit on labelled documents outside fold 0 of 5, which is held out; repeated ids count once."""
     training = labels.filter(fold("doc_id", 5) != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     training = training.filter("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES)
-    texts = docs.select("doc_id", "text").join(F.broadcast(training), "doc_id").dropDuplicates(["doc_id"])
-    return fit_examples(texts)
+    texts = docs.select("doc_id", "text").join(F.broadcast(training), "doc_id")
+    return fit_examples(texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic")))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
