@@ -104,31 +104,41 @@ class ExampleIndex:
         return self.__dict__[name]
 
     @classmethod
-    def build(cls, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> ExampleIndex:
-        """Index examples with ``sizes`` distinct terms each, which stand in a row with their counts."""
-        order = np.argsort(terms, kind="stable")
-        terms, counts = terms[order], counts[order]
-        examples = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), sizes)[order]
-        del order
-        first = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]][: len(terms)])
-        pointers = np.r_[first, len(terms)]
-        terms, total = terms[first], np.diff(pointers)
-        toxic = np.add.reduceat(labels.astype(np.int32)[examples], first) if len(first) else total
+    def build(cls, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, terms: list[np.ndarray], counts: np.ndarray) -> ExampleIndex:
+        """Index examples with ``sizes`` distinct terms each, which stand in a row with their counts.
+
+        ``terms`` comes in pieces and is used up, so that few arrays of its length are in memory at once.
+        """
+        known = np.unique(np.concatenate([np.zeros(0, np.int64), *map(np.unique, terms)]))
+        places = np.empty(sum(map(len, terms)), np.int32)
+        at = 0
+        while terms:
+            piece = terms.pop()
+            places[len(places) - at - len(piece) : len(places) - at] = np.searchsorted(known, piece)
+            at += len(piece)
+            del piece
+        examples = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), sizes)
+        total = np.bincount(places, minlength=len(known))
+        toxic = np.bincount(places[labels.astype(bool)[examples]], minlength=len(known))
         weights = term_weights(toxic, total, labels.sum(), len(ids)) if len(ids) else np.zeros(0)
-        values = (1 + np.log(counts.astype(np.float32))) * np.repeat(weights.astype(np.float32), total)
-        norms = np.sqrt(np.bincount(examples, values**2, len(ids)) + COMMON**2).astype(np.float32)
-        # Number the examples by length of vector, and sort each term's by number.
+        values = weights.astype(np.float32)[places]
+        values *= 1 + np.log(counts, dtype=np.float32)
+        starts = np.cumsum(np.r_[0, sizes])
+        squares = [np.dot(values[a:b], values[a:b]) for a, b in zip(starts[:-1], starts[1:])]
+        del values
+        norms = np.sqrt(np.array(squares, np.float32) + COMMON**2).astype(np.float32)
+        # Number the examples by length of vector; sort by term, and within a term by number.
         order = np.lexsort((ids, norms))
         number = np.empty(len(ids), examples.dtype)
         number[order] = np.arange(len(ids))
         examples = number[examples]
-        by_example = np.argsort(examples, kind="stable")
-        owner = np.repeat(np.arange(len(terms), dtype=np.int32), total)[by_example]
-        by_term = by_example[np.argsort(owner, kind="stable")]
-        counts = counts[by_term]
+        for key in (lambda: examples, lambda: places.astype(np.uint16), lambda: (places >> 16).astype(np.uint16)):
+            by = np.argsort(key(), kind="stable")
+            places, examples, counts = places[by], examples[by], counts[by]
+            del by
         arrays = {
-            "ids": ids[order], "labels": labels[order], "norms": norms[order], "terms": terms, "weights": weights,
-            "pointers": pointers, "examples": examples[by_term], "counts": counts.astype(np.min_scalar_type(counts.max(initial=0))),
+            "ids": ids[order], "labels": labels[order], "norms": norms[order], "terms": known, "weights": weights,
+            "pointers": np.cumsum(np.r_[0, total]), "examples": examples, "counts": counts,
         }
         pack = lambda x: (x.dtype.str, x.nbytes, pa.compress(pa.py_buffer(np.ascontiguousarray(x)), "zstd", asbytes=True))
         return cls(pickle.dumps({name: pack(x) for name, x in arrays.items()}))
@@ -238,17 +248,17 @@ def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
         rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(int(number * TERMS / size))
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[] for _ in range(5)]
+        kinds = {"doc_id": np.int64, "toxic": np.int8, "size": np.int32, "counts": np.uint16}
+        parts = {name: [np.zeros(0, kind)] for name, kind in kinds.items()}
+        terms = []
         for batch in batches:
-            lists = batch["terms"], batch["counts"]
-            columns = [batch["doc_id"], batch["toxic"], lists[0].value_lengths(), lists[0].flatten(), lists[1].flatten()]
-            for part, column, kind in zip(parts, columns, (np.int64, np.int8, np.int32, np.int64, np.int32), strict=True):
-                part.append(column.to_numpy().astype(kind))
-        arrays = []
-        for part, kind in zip(parts, (np.int64, np.int8, np.int32, np.int64, np.int32), strict=True):
-            arrays.append(np.concatenate([np.zeros(0, kind), *part]))
-            part.clear()
-        yield pa.RecordBatch.from_arrays([pa.array([ExampleIndex.build(*arrays).packed], pa.binary())], ["index"])
+            values = {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "size": batch["terms"].value_lengths(), "counts": batch["counts"].flatten()}
+            for name, kind in kinds.items():
+                # A term that stands in a text more often counts as the largest number that fits.
+                parts[name].append(np.minimum(values[name].to_numpy(), np.iinfo(kind).max).astype(kind))
+            terms.append(batch["terms"].flatten().to_numpy().copy())
+        ids, labels, sizes, counts = (np.concatenate(parts.pop(name)) for name in kinds)
+        yield pa.RecordBatch.from_arrays([pa.array([ExampleIndex.build(ids, labels, sizes, terms, counts).packed], pa.binary())], ["index"])
 
     return ExampleIndex(rows.repartition(1).mapInArrow(build, "index binary").toArrow()["index"][0].as_py())
 
