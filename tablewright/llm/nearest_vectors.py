@@ -3,9 +3,10 @@
 A vector is scaled to unit length and turned by a random rotation; the signs of its components,
 packed into bits, are its code. Two scalars go with it: its length, and how much of the vector
 the code captures. From these follow an unbiased estimate of its inner product with any query
-and an error bound. Within a block of vectors, those whose upper bound reaches the k-th best lower
-bound are ranked again by their exact inner product; the others cannot be among the nearest, up
-to the error bound's confidence.
+and an error bound. Within a block of vectors, those with the best estimates, a few times k, are computed
+exactly; the k-th best of these is a floor that the block's k nearest reach. All others whose estimate plus error
+bound reaches it are ranked again by their exact inner product too; the rest cannot be among the
+nearest, up to the error bound's confidence.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from tablewright.llm.staging import staged
 from tablewright.sources.tables import read_table
 
-#: Width of the error bound in standard deviations.
-CONFIDENCE = 4.0
+#: Width of the error bound in standard deviations; a vector among the nearest is missed if its estimate is too low by more.
+CONFIDENCE = 2.0
+#: Vectors whose inner products give the floor, in multiples of k.
+FLOOR = 4
 #: Vectors in a block of the index, and queries in a block of queries, about.
-INDEX_BLOCK, QUERY_BLOCK = 4096, 1024
+INDEX_BLOCK, QUERY_BLOCK = 8192, 512
 
 
 def rotation(dimension: int) -> np.ndarray:
@@ -47,7 +50,7 @@ def estimate(codes: np.ndarray, lengths: np.ndarray, captured: np.ndarray, queri
     products = queries.astype(np.float32) @ signs.T / np.sqrt(dimension)
     scale = lengths / captured
     spread = np.sqrt(np.maximum(0, 1 - captured**2) / max(1, dimension - 1)) * scale
-    return products * scale, CONFIDENCE * spread * np.sqrt((queries**2).sum(1))[:, None]
+    return products * scale.astype(np.float32), (CONFIDENCE * spread * np.sqrt((queries**2).sum(1))[:, None]).astype(np.float32)
 
 
 def nearest_in_block(
@@ -55,16 +58,22 @@ def nearest_in_block(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its ``k`` nearest of one block: (query id, vector ids, exact inner products)."""
     products, errors = estimate(*coded, queries @ turned)
-    other = ids[None, :] != query_ids[:, None]
-    lower = np.where(other, products - errors, -np.inf)
-    upper = np.where(other, products + errors, -np.inf)
-    kth = np.partition(lower, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(queries), -np.inf)
-    for query_id, query, reach, least, own in zip(query_ids, queries, upper, kth, other, strict=True):
-        chosen = np.flatnonzero((reach >= least) & own)
-        # Row by row in double precision, so that equal vectors have equal scores.
-        exact = (vectors[chosen].astype(np.float64) * query).sum(1)
-        best = np.lexsort((ids[chosen], -exact))[:k]
-        yield query_id, ids[chosen][best], exact[best]
+    products[ids[None, :] == query_ids[:, None]] = -np.inf
+    upper = products + errors
+    # Row by row in double precision, so that equal vectors have equal scores.
+    exact = lambda chosen, query: (vectors[chosen].astype(np.float64) * query).sum(1)
+    for query_id, query, estimates, reach in zip(query_ids, queries, products, upper, strict=True):
+        if len(ids) > FLOOR * k:
+            best = np.argpartition(estimates, -FLOOR * k)[-FLOOR * k :]
+            best = best[estimates[best] > -np.inf]
+            floor = np.partition(exact(best, query), -k)[-k] if len(best) >= k else -np.inf
+            reach[best] = np.inf
+            chosen = np.flatnonzero((reach >= floor) & (estimates > -np.inf))
+        else:
+            chosen = np.flatnonzero(estimates > -np.inf)
+        scores = exact(chosen, query)
+        order = np.lexsort((ids[chosen], -scores))[:k]
+        yield query_id, ids[chosen][order], scores[order]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
