@@ -42,7 +42,7 @@ BLOCK, PART = 64, 2048
 #: This decides on speed alone.
 FREQUENT = 0.0015
 #: Texts that are compared with the examples at once.
-TEXTS = 1024
+TEXTS = 512
 #: Examples that vote on a text, and those that are given as evidence.
 NEIGHBOURS, EVIDENCE = 25, 5
 
@@ -98,11 +98,21 @@ class ExampleIndex:
             raise AttributeError(name)
         for key, (kind, size, content) in pickle.loads(self.packed).items():
             setattr(self, key, np.frombuffer(pa.decompress(content, size, "zstd"), kind))
-        self.values = 1 + np.log(self.counts.astype(np.float32))
-        self.values *= np.repeat(self.weights.astype(np.float32), np.diff(self.pointers))
-        self.values /= self.norms[self.examples]
+        self.values = np.empty(len(self.counts), np.float32)
+        for first in range(0, len(self.weights), 1 << 16):
+            places = self.pointers[first : first + (1 << 16) + 1]
+            here = slice(places[0], places[-1])
+            values = np.repeat(self.weights[first : first + (1 << 16)].astype(np.float32), np.diff(places))
+            self.values[here] = values * (1 + np.log(self.counts[here], dtype=np.float32)) / self.norms[self.examples[here]]
         return self.__dict__[name]
 
+    def unpacked(self) -> ExampleIndex:
+        """This index without its compressed form, for a task that only searches it."""
+        if self.packed:
+            self.values
+            self.packed, self.counts = b"", self.counts[:0]
+        return self
+
     @classmethod
     def build(cls, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, terms: list[np.ndarray], counts: np.ndarray) -> ExampleIndex:
         """Index examples with ``sizes`` distinct terms each, which stand in a row with their counts.
@@ -169,26 +179,24 @@ class ExampleIndex:
         vectors = np.zeros((len(texts), often.sum()), np.float32)
         vectors[owner[row >= 0], row[row >= 0]] = weight[row >= 0]
         # Rare terms have few postings, so their share of each cosine is computed outright.
-        cosines = common[:, None] * (COMMON / self.norms)
+        cosines = common[:, None] * (COMMON / self.norms).astype(np.float32)
         owner, place, weight = owner[row < 0], place[row < 0], weight[row < 0]
         ends = np.searchsorted(owner, np.arange(len(texts) + 1))
         for text, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
             postings, sizes = self._postings(place[a:b])
             cosines[text] += np.bincount(self.examples[postings], self.values[postings] * np.repeat(weight[a:b], sizes), len(self.ids))
         postings, sizes = self._postings(terms[often])
+        rows, postings = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), postings.astype(np.int32)
         # The first part is short, as nothing is ruled out before it.
         edges = [0, *range(PART // 4, len(self.ids), PART), len(self.ids)]
         part = (np.searchsorted(edges, np.arange(len(self.ids)), "right") - 1).astype(np.uint16)[self.examples[postings]]
-        order = np.argsort(part, kind="stable")
-        rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
-        postings = postings[order]
-        ends = np.searchsorted(part[order], np.arange(len(edges)))
         least = np.full(len(texts), -1, np.float32)
-        for start, stop, a, b in zip(edges[:-1], edges[1:], ends[:-1], ends[1:], strict=True):
+        for number, (start, stop) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
             own = cosines[:, start:stop]
             blocks = -(-own.shape[1] // BLOCK)
             matrix = np.zeros((len(sizes), blocks * BLOCK), np.float32)
-            matrix[rows[a:b], self.examples[postings[a:b]] - start] = self.values[postings[a:b]]
+            here = np.flatnonzero(part == number)
+            matrix[rows[here], self.examples[postings[here]] - start] = self.values[postings[here]]
             firsts = np.arange(0, own.shape[1], BLOCK)
             bounds = vectors @ matrix.reshape(len(sizes), blocks, BLOCK).max(2) + np.maximum.reduceat(own, firsts, axis=1)
             # The margin covers the rounding of both sums.
@@ -272,7 +280,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text_column: str = "tex
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = shared.value
+        examples = shared.value.unpacked()
         for batch in slices(batches, "text"):
             scores, near, cosines = examples.judge(batch["text"])
             near_ids, labels = examples.ids[near.ravel()], examples.labels[near.ravel()].astype(np.int32)
