@@ -153,10 +153,19 @@ class ExampleIndex:
         pack = lambda x: (x.dtype.str, x.nbytes, pa.compress(pa.py_buffer(np.ascontiguousarray(x)), "zstd", asbytes=True))
         return cls(pickle.dumps({name: pack(x) for name, x in arrays.items()}))
 
-    def _postings(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the postings of terms stand, one term after the other, and how many each has."""
-        sizes = self.pointers[place + 1] - self.pointers[place]
-        postings = np.repeat(self.pointers[place] - np.cumsum(sizes) + sizes, sizes)
+    def _ends(self, place: np.ndarray, start: np.ndarray, example: int) -> np.ndarray:
+        """For each term, from ``start`` on, the first posting of ``example`` or a later one: a binary search over all at once."""
+        low, high = start.copy(), self.pointers[place + 1]
+        while (open_ := low < high).any():
+            middle = np.where(open_, (low + high) // 2, 0)
+            before = self.examples[middle] < example
+            low, high = np.where(open_ & before, middle + 1, low), np.where(open_ & ~before, middle, high)
+        return low
+
+    def _postings(self, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The postings from ``start`` to ``end`` of each term, one term after the other, and how many each has."""
+        sizes = end - start
+        postings = np.repeat(start - np.cumsum(sizes) + sizes, sizes)
         postings += np.arange(len(postings))
         return postings, sizes
 
@@ -183,22 +192,23 @@ class ExampleIndex:
         owner, place, weight = owner[row < 0], place[row < 0], weight[row < 0]
         ends = np.searchsorted(owner, np.arange(len(texts) + 1))
         for text, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
-            postings, sizes = self._postings(place[a:b])
+            postings, sizes = self._postings(self.pointers[place[a:b]], self.pointers[place[a:b] + 1])
             cosines[text] += np.bincount(self.examples[postings], self.values[postings] * np.repeat(weight[a:b], sizes), len(self.ids))
-        postings, sizes = self._postings(terms[often])
-        rows, postings = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), postings.astype(np.int32)
+        terms = terms[often]
+        done = self.pointers[terms]
         # The first part is short, as nothing is ruled out before it.
         edges = [0, *range(PART // 4, len(self.ids), PART), len(self.ids)]
-        part = (np.searchsorted(edges, np.arange(len(self.ids)), "right") - 1).astype(np.uint16)[self.examples[postings]]
         least = np.full(len(texts), -1, np.float32)
-        for number, (start, stop) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+        for start, stop in zip(edges[:-1], edges[1:], strict=True):
             own = cosines[:, start:stop]
             blocks = -(-own.shape[1] // BLOCK)
-            matrix = np.zeros((len(sizes), blocks * BLOCK), np.float32)
-            here = np.flatnonzero(part == number)
-            matrix[rows[here], self.examples[postings[here]] - start] = self.values[postings[here]]
+            matrix = np.zeros((len(terms), blocks * BLOCK), np.float32)
+            end = self._ends(terms, done, stop)
+            postings, sizes = self._postings(done, end)
+            matrix[np.repeat(np.arange(len(terms)), sizes), self.examples[postings].astype(np.int64) - start] = self.values[postings]
+            done = end
             firsts = np.arange(0, own.shape[1], BLOCK)
-            bounds = vectors @ matrix.reshape(len(sizes), blocks, BLOCK).max(2) + np.maximum.reduceat(own, firsts, axis=1)
+            bounds = vectors @ matrix.reshape(len(terms), blocks, BLOCK).max(2) + np.maximum.reduceat(own, firsts, axis=1)
             # The margin covers the rounding of both sums.
             hopeful = bounds >= least[:, None] - 1e-5
             for block, first in enumerate(firsts.tolist()):
@@ -258,7 +268,7 @@ def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = {"doc_id": np.int64, "toxic": np.int8, "size": np.int32, "counts": np.uint16}
         parts = {name: [np.zeros(0, kind)] for name, kind in kinds.items()}
-        terms = []
+        terms, batch, values = [], None, None
         for batch in batches:
             values = {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "size": batch["terms"].value_lengths(), "counts": batch["counts"].flatten()}
             for name, kind in kinds.items():
@@ -267,6 +277,8 @@ def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
             terms.append(batch["terms"].flatten().to_numpy().copy())
         ids, labels, sizes, counts = (np.concatenate(parts.pop(name)) for name in kinds)
         yield pa.RecordBatch.from_arrays([pa.array([ExampleIndex.build(ids, labels, sizes, terms, counts).packed], pa.binary())], ["index"])
+        del batch, values
+        pa.default_memory_pool().release_unused()
 
     return ExampleIndex(rows.repartition(1).mapInArrow(build, "index binary").toArrow()["index"][0].as_py())
 
