@@ -65,3 +65,10 @@ def split_list_text(c: Column | str, sep: str = ",") -> Column:
     c = _col(c)
     pieces = F.transform(F.split(F.coalesce(c, F.lit("")), sep), lambda x: F.trim(x))
     return F.array_distinct(F.filter(pieces, lambda x: x != F.lit("")))
+
+
+def folded_text(c: Column | str) -> Column:
+    """Text for comparing names: lower case, no spaces at either end, runs of spaces as one; blank text is NULL."""
+    c = _col(c)
+    folded = F.trim(F.regexp_replace(F.lower(c), " +", " "))
+    return F.when(folded != "", folded)

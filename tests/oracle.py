@@ -10,6 +10,8 @@ import os
 import duckdb
 
 PROJECT_TABLES = [
+    "albums",
+    "tracks",
     "atm_feed",
     "atm_maintenance",
     "epi_cases",

@@ -9,7 +9,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from tablewright.plans import card_use, cash_demand, daily_series, nearest_rival, product_pairs, profiles, recommendations, review_words
+from tablewright.plans import atm, card_use, cash_demand, cash_forecast, daily_series, machine_time, nearest_rival, product_pairs, profiles, recommendations, review_words
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import FEED_COLUMNS
 from tablewright.streaming import history
@@ -197,3 +197,39 @@ def test_profiles_are_kept_from_run_to_run(spark):
     assert sorted((r.column_name, r.nulls, r.distinct_values, r.mean_number) for r in profiles.profile("odd", odd).collect()) == [
         ("a", 1, 2, 2 / 3), ("b", 1, 2, None),
     ]
+
+
+def test_machine_time_counts_shared_time_once(spark):
+    rng = random.Random(8)
+    rows = [("E", 0, 120), ("E", 60, 180), ("E", 540, 600), ("I", 5, 5)]
+    # A third of all rows has one machine; some transactions last for days, repeat or take no time.
+    for i in range(300):
+        start = rng.randrange(400_000)
+        rows += [("hot" if i % 3 == 0 else rng.choice("AB"), start, start + rng.choice([0, 30, 500, 3_000, 100_000 if i % 50 == 0 else 9]))] * (1 + i % 2)
+    feed = [(str(n), _text(s), _text(e), "c", "L", "1", "5", atm) for n, (atm, s, e) in enumerate(rows)]
+    machines = spark.createDataFrame([("E", "40"), ("E", "40"), ("A", "4.5")], "atm_id string, utilization string")
+    found = {r.atm_id: r for r in machine_time.measured_utilization(spark.createDataFrame(feed, FEED), machines).collect()}
+    for atm in {r[0] for r in rows}:
+        own = [r for r in rows if r[0] == atm]
+        busy = len({second for _, s, e in own for second in range(s, e)})
+        assert (found[atm].transactions, found[atm].busy_seconds) == (len(own), busy)
+        assert str(found[atm].first_start) == _text(min(r[1] for r in own)) and str(found[atm].last_end) == _text(max(r[2] for r in own))
+    assert (found["E"].busy_seconds, found["E"].measured_pct, found["E"].utilization) == (240, 40.0, 40)
+    assert found["I"].measured_pct is None and found["A"].utilization is None
+
+
+def test_cash_forecast_learns_from_earlier_dates_alone(spark):
+    base = data_dir("sf0.01")
+    forecast = cash_forecast.atm_cash_forecast(spark, base)
+    error = spark.table("atm_cash_forecast_error").first()
+    assert 0 < error.squared_error <= 0.99 * error.squared_error_of_month_mean
+    daily = cash_forecast.daily_payouts(atm.load_valid_transactions(spark, base))
+    last = daily.agg(F.max("date")).first()[0]
+    counts = forecast.groupBy("atm_id").agg(F.count("*").alias("n"), F.count("actual_amount").alias("known"), F.min("forecast_amount").alias("least"))
+    assert {(r.n, r.known, r.least >= 0) for r in counts.collect()} == {(60, 30, True)}
+    # Amounts of the test dates, made a hundred times larger here, change no forecast for them.
+    start = last - dt.timedelta(days=29)
+    larger = daily.withColumn("amount", F.when(F.col("date") >= F.lit(start), F.col("amount") * 100).otherwise(F.col("amount")))
+    guesses = lambda rows: {(r.atm_id, r.date): r.forecast_amount for r in rows.filter("actual_amount is not null").collect()}
+    assert guesses(cash_forecast.cash_forecast(larger)) == guesses(forecast)
+    assert cash_forecast.cash_forecast(daily.limit(0)).count() == 0
