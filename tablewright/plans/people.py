@@ -42,44 +42,36 @@ def customer_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _lines(store: TableStore, people: DataFrame) -> DataFrame:
-    """Walk up from every row of (id, up): id, up (null where the line ends), top, level, and ``low``, the least id met.
+    """Walk up from every row of (id, up): id, up (null where the line ends), top, level, low and team.
 
-    Each round doubles the steps, so a line of any length needs few. Rounds end when no line is open, or when those
-    left can only be loops: then ``up`` is someone within the loop, and everyone in it is the ``up`` of somebody.
+    ``low`` is the least id met, and ``team`` counts the rows that lead to this one, itself included. Each round doubles the
+    steps, so a line of any length needs few. Rounds end when no line is open, or when those left can only be loops:
+    then ``up`` is someone within the loop, everyone in it is the ``up`` of somebody, and their ``team`` means nothing.
     """
-    first = people.select(
-        "id", "up", F.coalesce("up", "id").alias("top"), F.col("up").isNotNull().cast("long").alias("level"), F.least("id", "up").alias("low")
-    )
-    state = store.staged("lines", first)
-    steps, left = 1, state.filter("up is not null").count()
+    one = F.lit(1).cast("long")
+    ended = F.col("up").isNull()
+    state = store.staged("lines", people.select(
+        "id", "up", F.coalesce("up", "id").alias("top"), (one - ended.cast("long")).alias("level"), F.least("id", "up").alias("low"), one.alias("team")
+    ))
+    steps, left = 1, state.filter(~ended).count()
     while left:
-        above = state.select(*(F.col(c).alias(f"above_{c}") for c in state.columns))
-        state = store.staged("lines", state.join(above, F.col("up") == F.col("above_id"), "left").select(
+        above = state.select(*(F.col(c).alias(f"above_{c}") for c in ("id", "up", "top", "level", "low")))
+        joining = state.filter(~ended).groupBy(F.col("up").alias("id")).agg(F.sum("team").alias("joining"))
+        state = store.staged("lines", state.join(above, F.col("up") == F.col("above_id"), "left").join(joining, "id", "left").select(
             "id",
             F.col("above_up").alias("up"),
             F.coalesce("above_top", "top").alias("top"),
             (F.col("level") + F.coalesce("above_level", F.lit(0))).alias("level"),
             F.least("low", "above_low").alias("low"),
+            (F.col("team") + F.coalesce("joining", F.lit(0))).alias("team"),
         ))
-        steps, before, left = 2 * steps, left, state.filter("up is not null").count()
+        steps, before, left = 2 * steps, left, state.filter(~ended).count()
         # Were a line without a loop still open, somebody on it would have come to its end in this round.
         if left == before and steps >= left:
             break
     return state
 
 
-def _teams(store: TableStore, people: DataFrame) -> DataFrame:
-    """(id, team): how many rows of (id, up), which has no loops, lead to each one, itself included."""
-    state = store.staged("teams", people.select("id", "up", F.lit(1).cast("long").alias("team")))
-    while not state.filter("up is not null").isEmpty():
-        joining = state.filter("up is not null").groupBy(F.col("up").alias("id")).agg(F.sum("team").alias("more"))
-        above = state.select(F.col("id").alias("up"), F.col("up").alias("next"))
-        state = store.staged("teams", state.join(joining, "id", "left").join(above, "up", "left").select(
-            "id", F.col("next").alias("up"), (F.col("team") + F.coalesce("more", F.lit(0))).alias("team")
-        ))
-    return state.select("id", "team")
-
-
 def organisation_chart(employees: DataFrame) -> DataFrame:
     """Each employee's top manager, level below them, direct and all reports, and what is wrong with the line.
 
@@ -91,27 +83,20 @@ def organisation_chart(employees: DataFrame) -> DataFrame:
     known = employees.select(F.col("employee_id").alias("up"))
     staff = employees.select(F.col("employee_id").alias("id"), "reports_to").join(known, F.col("reports_to") == F.col("up"), "left")
     staff = store.staged("staff", staff)
-    lines = _lines(store, staff.select("id", "up"))
-    # Cut the loops open: their members then stand at the top, and what is below them is a tree again.
-    loops = lines.filter("up is not null").select(F.col("up").alias("id")).distinct().join(lines.select("id", "low"), "id")
-    loops = store.staged("loops", loops.select("id", F.col("low").alias("loop")))
-    cut = staff.join(loops, "id", "left").select("id", F.when(F.col("loop").isNull(), F.col("up")).alias("up"))
-    teams = _teams(store, cut).join(loops, "id", "left")
-    of_loop = teams.filter("loop is not null").groupBy("loop").agg(F.sum("team").alias("loop_team"))
+    lines = _lines(store, staff.select("id", "up")).withColumnRenamed("up", "within")
+    # Everyone whose line ends in a loop reports to all of its members.
+    open_lines = lines.filter("within is not null").groupBy(F.col("within").alias("id")).agg(F.count("*").alias("n"))
+    loops = open_lines.join(lines.select("id", "low"), "id")
+    loops = loops.join(loops.groupBy("low").agg(F.sum("n").alias("loop_team")), "low").select("id", "loop_team")
     direct = staff.filter("up <> id").groupBy(F.col("up").alias("id")).agg(F.count("*").alias("direct_reports"))
-    ended = F.col("line_up").isNull()
-    return (
-        staff.join(lines.select("id", F.col("up").alias("line_up"), "top", "level"), "id")
-        .join(teams.join(of_loop, "loop", "left").select("id", F.coalesce("loop_team", "team").alias("team")), "id")
-        .join(direct, "id", "left")
-        .select(
-            F.col("id").alias("employee_id"),
-            F.when(ended, F.col("top")).alias("top_id"),
-            F.when(ended, F.col("level")).cast("int").alias("level"),
-            F.coalesce("direct_reports", F.lit(0)).cast("bigint").alias("direct_reports"),
-            (F.col("team") - 1).alias("all_reports"),
-            F.when(~ended, "loop").when(F.col("reports_to").isNotNull() & F.col("up").isNull(), "unknown_manager").alias("problem"),
-        )
+    ended = F.col("within").isNull()
+    return staff.join(lines, "id").join(loops, "id", "left").join(direct, "id", "left").select(
+        F.col("id").alias("employee_id"),
+        F.when(ended, F.col("top")).alias("top_id"),
+        F.when(ended, F.col("level")).cast("int").alias("level"),
+        F.coalesce("direct_reports", F.lit(0)).cast("bigint").alias("direct_reports"),
+        (F.coalesce("loop_team", "team") - 1).alias("all_reports"),
+        F.when(~ended, "loop").when(F.col("reports_to").isNotNull() & F.col("up").isNull(), "unknown_manager").alias("problem"),
     )
 
 
