@@ -47,10 +47,10 @@ TEXTS = 512
 NEIGHBOURS, EVIDENCE = 25, 5
 
 
-def term_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct terms: (text's position, term, count), sorted by text, then term."""
+def term_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All terms of the texts, repeated ones too, in ascending order, and the position of each one's text."""
     data, starts, ends, first = word_bounds(texts)
-    owner = np.repeat(np.arange(len(texts)), np.diff(first))
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(first))
     terms, owners = [byte_hashes(data, starts, ends)], [owner]
     for size in BEGINNINGS:
         long = ends - starts > size
@@ -58,10 +58,22 @@ def term_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         owners.append(owner[long])
     term, owner = np.concatenate(terms).view(np.int64), np.concatenate(owners)
     order = np.argsort(term)
-    order = order[np.argsort(owner[order].astype(np.min_scalar_type(len(texts))), kind="stable")]
-    term, owner = term[order], owner[order]
-    new = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (owner[1:] != owner[:-1])][: len(term)])
-    return owner[new], term[new], np.diff(np.r_[new, len(term)])
+    return term[order], owner[order]
+
+
+def counted(owner: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's position and a number below 2**32, in order, and how often each occurs."""
+    keys = np.sort(owner.astype(np.int64) << 32 | place)
+    new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[new] >> 32, keys[new] & 0xFFFFFFFF, np.diff(np.r_[new, len(keys)])
+
+
+def term_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct terms: (text's position, term, count), sorted by text, then term."""
+    term, owner = term_places(texts)
+    first = np.r_[True, term[1:] != term[:-1]][: len(term)]
+    owner, place, counts = counted(owner, np.cumsum(first) - 1)
+    return owner, term[first][place], counts
 
 
 def term_weights(toxic: np.ndarray, total: np.ndarray, toxic_examples: int, examples: int) -> np.ndarray:
@@ -171,11 +183,11 @@ class ExampleIndex:
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Unit vectors: (text's position, term's position, weight) by text, and each text's common component."""
-        owner, term, counts = term_rows(texts)
+        term, owner = term_places(texts)
         place = np.minimum(np.searchsorted(self.terms, term), max(0, len(self.terms) - 1))
         known = self.terms[place] == term if len(self.terms) else np.zeros(len(term), bool)
-        owner, place = owner[known], place[known]
-        weight = (1 + np.log(counts[known])) * self.weights[place]
+        owner, place, counts = counted(owner[known], place[known])
+        weight = (1 + np.log(counts)) * self.weights[place]
         norm = np.sqrt(np.bincount(owner, weight**2, len(texts)) + COMMON**2)
         return owner, place, (weight / norm[owner]).astype(np.float32), (COMMON / norm).astype(np.float32)
 
