@@ -184,6 +184,25 @@ def test_recommendations_learn_shared_tastes(spark):
     assert recommendations.recommend(reviews.limit(0), businesses).count() == 0
 
 
+def test_best_offers_are_the_best_of_all_pairs(spark):
+    rng = random.Random(2)
+    rows = [(f"u{u}", f"b{b}", rng.randrange(1, 6)) for u in range(20) for b in range(30) if rng.random() < 0.4]
+    model = recommendations.RatingModel(spark.createDataFrame(rows, "user_id string, business_id string, stars int"))
+    city = {f"b{b}": "xyz"[b % 3] for b in range(33)}  # three of them without ratings
+    seen = {(f"u{u}", c): [b for user, b, _ in rows if user == f"u{u}" and city[b] == c] for u in range(21) for c in "xy"}
+    visited = spark.createDataFrame([(*key, value) for key, value in seen.items()], "user_id string, city string, seen array<string>")
+    popular = spark.createDataFrame([(c, b, b.upper()) for b, c in city.items()], "city string, business_id string, name string")
+    pairs = [(u, b) for (u, c), known in seen.items() for b in city if city[b] == c and b not in known]
+    rated = model.predict(spark.createDataFrame(pairs, "user_id string, business_id string")).collect()
+    expected = {}
+    for (u, c) in seen:
+        best = sorted((-r.predicted, r.business_id) for r in rated if r.user_id == u and city[r.business_id] == c)[:3]
+        expected |= {(u, b): -falling for falling, b in best}
+    found = model.best_offers(visited, popular, 3).collect()
+    assert len(found) == len(expected) and all(r.name == r.business_id.upper() for r in found)
+    assert all(abs(r.predicted - expected[r.user_id, r.business_id]) < 1e-5 for r in found)
+
+
 def test_profiles_are_kept_from_run_to_run(spark):
     tables = ("ship_methods", "epi_cases")
     found = profiles.raw_table_profile(spark, data_dir("odd"), tables)
