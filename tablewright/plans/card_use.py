@@ -65,9 +65,8 @@ def card_conflicts(valid: DataFrame) -> DataFrame:
     """
     numbered = valid.select(*FEED_COLUMNS, F.monotonically_increasing_id().alias("id"))
     numbered = TableStore(valid.sparkSession).staged("card_transactions", numbered)
-    # Cards that only ever met one machine need no counting.
-    roaming = numbered.groupBy(F.col("cardholder_id").alias("card")).agg(F.min("atm_id").alias("a"), F.max("atm_id").alias("b")).filter("a < b")
-    events = _events(numbered).join(roaming.select("card"), "card", "left_semi")
+    # Nothing here may arrange the events by card alone: all later steps would keep to that, and a busy card to one task.
+    events = _events(numbered)
     same_machine = _overlaps(events, ["card", "atm"]).select("id", (-F.col("n")).alias("n"))
     counts = _overlaps(events, ["card"]).unionByName(same_machine).groupBy("id").agg(F.sum("n").alias("conflicts"))
     return numbered.join(counts.filter("conflicts > 0"), "id").select(*FEED_COLUMNS, "conflicts")

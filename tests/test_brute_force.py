@@ -4,9 +4,11 @@ import datetime as dt
 import math
 import os
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright.plans import atm, card_use, cash_demand, cash_forecast, daily_series, machine_time, nearest_rival, product_pairs, profiles, recommendations, review_words
@@ -18,6 +20,16 @@ from tests.oracle import assert_same_rows, data_dir
 FEED = ", ".join(f"{c} string" for c in FEED_COLUMNS)
 
 
+@pytest.fixture
+def unbroadcast(spark):
+    """Joins are planned as for large tables."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    yield
+    spark.conf.set(name, before)
+
+
 def _text(second):
     return str(dt.datetime(2021, 3, 1) + dt.timedelta(seconds=second))
 
@@ -42,6 +54,15 @@ def test_card_conflicts_with_a_hot_card_and_instant_transactions(spark):
     assert found == expected and any(a[1] == a[2] for a in expected)
 
 
+def test_card_conflicts_deal_a_busy_card_by_days(spark, unbroadcast):
+    # One card made up for the test holds all rows.
+    rows = [(str(i), _text(60 * i), _text(60 * i + 90), "busy", "L", "1", "5", f"M{i % 2}") for i in range(50)]
+    found = card_use.card_conflicts(spark.createDataFrame(rows, FEED))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(card#\d+, day#\d+", plan) and "LeftSemi" not in plan
+    assert found.count() == 50
+
+
 def test_peak_demand_over_spans_of_dates(spark):
     paid = [("W", "2021-03-01", 500), ("W", "2021-03-07", 700), ("W", "2021-03-08", 600), ("D", "2021-03-02", 5), ("D", "2021-03-05", 5)]
     paid += [("M", "2021-01-01", 1), ("M", "2021-01-31", 1), ("Z", "2021-01-01", 0), ("U", "2021-01-01", 9)]
