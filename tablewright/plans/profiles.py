@@ -25,11 +25,12 @@ def profile(name: str, table: DataFrame) -> DataFrame:
     """One row per column of ``table``, with counts and, for numbers and times, the range.
 
     Every value of the table becomes a row that is counted per column and distinct value before it is shuffled, so a value that a
-    third of all rows share is no burden, and all columns are profiled in one pass. Long texts travel as digests.
+    third of all rows share is no burden. Each column is read by tasks of its own, which hold the distinct values of that column
+    alone. Long texts travel as digests.
     """
     kinds = {field.name: field.dataType for field in table.schema}
 
-    def cell(column: str) -> F.Column:
+    def cells(column: str) -> DataFrame:
         value, kind = F.col(f"`{column}`"), kinds[column]
         number = value.cast("double") if isinstance(kind, NumericType) else F.lit(None).cast("double")
         time = value.cast("timestamp_ntz") if isinstance(kind, (TimestampType, TimestampNTZType)) else F.lit(None).cast("timestamp_ntz")
@@ -37,10 +38,9 @@ def profile(name: str, table: DataFrame) -> DataFrame:
         key = F.when(F.length(text) > 64, F.sha2(text, 256)).otherwise(text)
         # Equal numbers have equal text but for the two zeros.
         key = F.when(number == 0, F.lit("0")).otherwise(key) if isinstance(kind, NumericType) else key
-        return F.struct(F.lit(column).alias("column_name"), key.alias("key"), number.alias("number"), time.alias("time"))
+        return table.select(F.lit(column).alias("column_name"), key.alias("key"), number.alias("number"), time.alias("time"))
 
-    cells = table.select(F.inline(F.array(*map(cell, kinds))))
-    values = cells.groupBy("column_name", "key", "number", "time").agg(F.count("*").alias("n"))
+    values = reduce(DataFrame.union, map(cells, kinds)).groupBy("column_name", "key", "number", "time").agg(F.count("*").alias("n"))
     found = values.groupBy("column_name").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(F.col("key").isNull(), F.col("n")).otherwise(0)).alias("nulls"),

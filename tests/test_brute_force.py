@@ -224,6 +224,12 @@ def test_best_offers_are_the_best_of_all_pairs(spark):
     assert all(abs(r.predicted - expected[r.user_id, r.business_id]) < 1e-5 for r in found)
 
 
+def test_profiles_read_each_column_by_itself(spark):
+    table = spark.read.parquet(f"{data_dir('odd')}/epi_cases.parquet")
+    plan = profiles.profile("epi_cases", table)._jdf.queryExecution().executedPlan().toString()
+    assert sorted(re.findall(r"FileScan parquet \[(\w+)#\d+\]", plan)) == sorted(table.columns)
+
+
 def test_profiles_are_kept_from_run_to_run(spark):
     tables = ("ship_methods", "epi_cases")
     found = profiles.raw_table_profile(spark, data_dir("odd"), tables)
